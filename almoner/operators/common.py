@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.parties import BLANK, has_value
+from almoner.session import shared_work_dir
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -46,9 +47,14 @@ def global_position(df: DataFrame, order: list, out: str = "position") -> DataFr
     The rows are range-partitioned and sorted; ``monotonically_increasing_id``
     then encodes (partition, row within partition), and one row per partition
     of counts gives each partition its offset.  No task ever holds more than
-    its own range, unlike a window without a partition clause.
+    its own range, unlike a window without a partition clause.  This runs a
+    job (the checkpoint) when called.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_work_dir(df.sparkSession)
+    # The sorted rows are read twice (partition counts, then positions), so they
+    # are materialised once in the shared checkpoint folder; this also keeps the
+    # plan of chained calls from growing.
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ordered = ordered.withColumns(
         {"_part": F.shiftright(F.col("_mid"), 33), "_row": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))}
     )
