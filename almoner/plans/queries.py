@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from almoner.config import DEFAULT, Config
 from almoner.functions.fiscal import fiscal_label, fiscal_quarter, fiscal_year
 from almoner.operators import assignments as A
+from almoner.operators import components as C
 from almoner.operators import gifts as G
 from almoner.operators import households as H
 from almoner.operators import lifecycle as L
 from almoner.operators import persons as P
 from almoner.operators import reports as R
+from almoner.plans import refresh as _refresh
 from almoner.plans.warehouse import Warehouse
+from almoner.session import fresh_folder
+from almoner.streaming import posted_totals as _posted_totals
 from almoner.sources import loader
 from almoner.sources.validation import validate_sources as _validate
 
@@ -106,6 +110,12 @@ def spouse_link_audit(spark: SparkSession, location: str, cfg: Config = DEFAULT)
     return P.spouse_link_audit(people, rel, cfg)
 
 
+def relationship_components(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    people = loader.load_table(spark, location, "crm_personal_data")
+    rel = loader.load_table(spark, location, "crm_relationships")
+    return C.relationship_components(people, rel)
+
+
 def program_flags(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
     wh = _wh(spark, location, cfg)
     return H.program_flags(wh.member_attributes, wh.src.crm_involvements, cfg)
@@ -392,3 +402,20 @@ def approx_gift_amount_quantiles(spark: SparkSession, location: str, cfg: Config
 def household_sample_by_status(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
     wh = _wh(spark, location, cfg)
     return R.household_sample_by_status(wh.lifecycle, wh.anchor)
+
+
+# --- refresh and streams ------------------------------------------------------------------------------
+
+
+def refresh_warehouse(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Rebuild the five tables into a new run folder under the shared work folder; one row per table."""
+    return _refresh.refresh_warehouse(spark, location, fresh_folder(spark, "warehouse"), cfg)
+
+
+def streaming_posted_daily_totals(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Stream the gift rows under ``location`` to running totals per post date; returns the final totals."""
+    base = fresh_folder(spark, "posted-daily-totals")
+    sessions = loader.load_table(spark, location, "gift_sessions")
+    return _posted_totals.run_posted_daily_totals(
+        spark, location, sessions, f"{base}/checkpoint", f"{base}/totals", cfg
+    )

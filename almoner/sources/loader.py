@@ -105,19 +105,27 @@ def _conform_column(raw: DataFrame, name: str, field: T.StructField, table: str)
     return F.when(c.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted)
 
 
+def conform_types(raw: DataFrame, name: str) -> DataFrame:
+    """Declared column names and types of table ``name``; strings untouched."""
+    schema = SCHEMAS[name]
+    return raw.select(*[_conform_column(raw, f.name, f, name).alias(f.name) for f in schema.fields])
+
+
+def conform(raw: DataFrame, name: str) -> DataFrame:
+    """Declared schema, and every empty string turned into NULL (batch or stream)."""
+    schema = SCHEMAS[name]
+    typed = conform_types(raw, name)
+    return typed.select(*[_empty_to_null(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The extract conformed to its declared column names and types, strings untouched."""
-    schema = SCHEMAS[name]
-    raw = spark.read.parquet(table_path(location, name))
-    cols = [_conform_column(raw, f.name, f, name).alias(f.name) for f in schema.fields]
-    return raw.select(*cols)
+    return conform_types(spark.read.parquet(table_path(location, name)), name)
 
 
 def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One conformed table: declared schema, and every empty string turned into NULL."""
-    schema = SCHEMAS[name]
-    raw = read_raw(spark, location, name)
-    return raw.select(*[_empty_to_null(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    return conform(spark.read.parquet(table_path(location, name)), name)
 
 
 def load_sources(spark: SparkSession, location: str, tables: tuple[str, ...] = TABLES) -> Sources:
