@@ -17,6 +17,7 @@ from almoner.operators import gifts as G
 from almoner.operators import households as H
 from almoner.operators import lifecycle as L
 from almoner.operators import persons as P
+from almoner.operators import propensity as Pr
 from almoner.operators import reports as R
 from almoner.plans import refresh as _refresh
 from almoner.plans.warehouse import Warehouse
@@ -419,3 +420,26 @@ def streaming_posted_daily_totals(spark: SparkSession, location: str, cfg: Confi
     return _posted_totals.run_posted_daily_totals(
         spark, location, sessions, f"{base}/checkpoint", f"{base}/totals", cfg
     )
+
+
+# --- propensity models ----------------------------------------------------------------------------------
+
+
+def _model_inputs(wh: Warehouse):
+    gifts = Pr.history_gifts(wh.credited, wh.src.gift_designations, wh.src.account_master, wh.cfg)
+    attrs = Pr.household_attributes(wh.households, wh.src.crm_personal_data, wh.src.crm_involvements, wh.cfg)
+    return gifts, attrs
+
+
+def retention_propensity(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Cross-fitted chance that last-but-one year's donors gave again the year after."""
+    wh = _wh(spark, location, cfg)
+    gifts, attrs = _model_inputs(wh)
+    return Pr.retention_propensity(gifts, wh.history, wh.anchor, attrs, cfg)
+
+
+def upgrade_propensity(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Chance that a General or Mid-level household reaches a higher giving level this fiscal year."""
+    wh = _wh(spark, location, cfg)
+    gifts, attrs = _model_inputs(wh)
+    return Pr.upgrade_propensity(wh.lines, gifts, wh.anchor, attrs, wh.active_assignments, cfg)
