@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,36 +11,55 @@ from almoner.functions.parties import BLANK, has_value
 from almoner.session import shared_work_dir
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+_SIZE_CHECKS: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def holds_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
+
+    The answer is remembered for the DataFrame object, so a dimension used by
+    several steps of one plan is counted once.
+    """
+    seen = _SIZE_CHECKS.setdefault(df, {})
+    if max_rows not in seen:
+        seen[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return seen[max_rows]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, source: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the plain
-    DataFrame is returned and the planner (with AQE) picks a shuffled join.
+    ``source`` is the table ``df`` was projected or filtered from, when that
+    is the one to count.  Above the bound the plain DataFrame is returned and
+    the planner (with adaptive execution) picks a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if holds_at_most(source if source is not None else df, max_rows):
         return F.broadcast(df)
     return df
 
 
-def attach_person_household(df: DataFrame, emplid: str, persons: DataFrame, out: str = "person_household") -> DataFrame:
+def attach_person_household(
+    df: DataFrame, emplid: str, persons: DataFrame, out: str = "person_household", salts: int = 64
+) -> DataFrame:
     """Add the household of the row's person id, NULL when it is not a CRM person.
 
-    ``persons`` has one row per ``emplid`` with its ``household_id``.  Rows
-    whose id is NULL or blank never reach the shuffled join: organisation
-    credits all share the blank id and would otherwise pile into one task.
-    A blank id is still looked up exactly, against the at most one person
-    whose id is blank, which is broadcast.
+    ``persons`` has one row per ``emplid`` with its ``household_id``.
+    Organisation rows all share the blank or a NULL person id, so a plain
+    join would send them to one task.  Those rows get a salt drawn from a
+    hash of the whole row and are spread over ``salts`` tasks; the at most
+    one person whose id is blank is repeated once per salt on the other side,
+    so the lookup stays exact.  Rows with a real person id keep salt 0.
     """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    left = df.withColumn("_salt", F.when(has_value(F.col(emplid)), F.lit(0)).otherwise(spread))
     people = persons.select(F.col("emplid").alias("_ps_emplid"), F.col("household_id").alias(out))
-    keyed = df.where(has_value(F.col(emplid)))
-    keyed = keyed.join(people, keyed[emplid] == people["_ps_emplid"], "left").drop("_ps_emplid")
-
-    blank_people = F.broadcast(people.where(F.col("_ps_emplid") == F.lit(BLANK)).limit(1))
-    blank = df.where(F.col(emplid) == F.lit(BLANK))
-    blank = blank.join(blank_people, blank[emplid] == blank_people["_ps_emplid"], "left").drop("_ps_emplid")
-
-    missing = df.where(F.col(emplid).isNull()).withColumn(out, F.lit(None).cast("string"))
-    return keyed.unionByName(blank).unionByName(missing)
+    regular = people.where(F.col("_ps_emplid") != F.lit(BLANK)).withColumn("_ps_salt", F.lit(0))
+    blank = people.where(F.col("_ps_emplid") == F.lit(BLANK)).withColumn(
+        "_ps_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    )
+    right = regular.unionByName(blank)
+    cond = (left[emplid] == right["_ps_emplid"]) & (left["_salt"] == right["_ps_salt"])
+    return left.join(right, cond, "left").drop("_salt", "_ps_emplid", "_ps_salt")
 
 
 def global_position(df: DataFrame, order: list, out: str = "position") -> DataFrame:

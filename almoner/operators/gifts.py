@@ -117,7 +117,7 @@ def _accounts(accounts: DataFrame, cfg: Config) -> DataFrame:
         F.col("av_inst_type").alias("account_inst_type"),
         "av_fasb_type",
     )
-    return bounded_broadcast(renamed, cfg.broadcast_row_limit)
+    return bounded_broadcast(renamed, cfg.broadcast_row_limit, source=accounts)
 
 
 def split_columns(splits: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def territory_lookup(zips: DataFrame) -> DataFrame:
 
 def assign_territory(people: DataFrame, zips: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Add ``territory`` from the resolved ``postal``; fail when a matched zip has two rows."""
-    lookup = bounded_broadcast(territory_lookup(zips), cfg.broadcast_row_limit)
+    lookup = bounded_broadcast(territory_lookup(zips), cfg.broadcast_row_limit, source=zips)
     joined = people.join(lookup, people["postal"] == lookup["zip"], "left")
     message = F.concat(F.lit("zip_territories holds more than one row for zip "), F.col("zip"))
     territory = F.when(F.col("_zip_rows") > 1, F.raise_error(message)).otherwise(F.col("_territory"))

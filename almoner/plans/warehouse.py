@@ -58,14 +58,20 @@ class Warehouse:
         )
 
     @cached_property
-    def households(self) -> DataFrame:
-        """Person to household map (``emplid``, ``household_id``)."""
+    def person_households(self) -> DataFrame:
+        """Per person: ``emplid``, ``household_id`` and ``dt_of_death``."""
         if self._persons is not None:
-            return self._persons.select("emplid", "household_id")
-        return P.households(self.src.crm_personal_data, self.src.crm_relationships, self.cfg).select(
-            "emplid", "household_id"
+            return self._persons.select("emplid", "household_id", "dt_of_death")
+        people = self.src.crm_personal_data.select("emplid", "dt_of_death")
+        return P.form_households(P.link_spouses(people, self.src.crm_relationships, self.cfg)).select(
+            "emplid", "household_id", "dt_of_death"
         )
 
+    @cached_property
+    def households(self) -> DataFrame:
+        """Person to household map (``emplid``, ``household_id``)."""
+        return self.person_households.select("emplid", "household_id")
+
     @cached_property
     def member_attributes(self) -> DataFrame:
         """Per person: household, resolved postal and source code."""
@@ -78,10 +84,7 @@ class Warehouse:
 
     @cached_property
     def roster(self) -> DataFrame:
-        people = self._persons if self._persons is not None else P.households(
-            self.src.crm_personal_data, self.src.crm_relationships, self.cfg
-        ).join(self.src.crm_personal_data.select("emplid", "dt_of_death"), "emplid")
-        return P.household_roster(people)
+        return P.household_roster(self.person_households)
 
     # --- gifts ---------------------------------------------------------------
 
@@ -143,11 +146,7 @@ class Warehouse:
 
     @cached_property
     def deceased_source(self) -> DataFrame:
-        if self._persons is not None:
-            return self._persons.select("household_id", "dt_of_death")
-        return P.households(self.src.crm_personal_data, self.src.crm_relationships, self.cfg).join(
-            self.src.crm_personal_data.select("emplid", "dt_of_death"), "emplid"
-        )
+        return self.person_households.select("household_id", "dt_of_death")
 
     @cached_property
     def lifecycle(self) -> DataFrame:

@@ -7,7 +7,7 @@ Parquet scan of whichever query uses the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,22 @@ class SourceSchemaError(ValueError):
 
 
 class Sources(Mapping[str, DataFrame]):
-    """The twelve conformed source tables, by name and as attributes."""
+    """The twelve conformed source tables, by name and as attributes.
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    A table may be given as a DataFrame or as a function that loads it; a
+    loader runs on first use only, so a query never lists or reads the
+    footers of tables it does not touch.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            self._tables[name] = value
+        return value
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
@@ -36,10 +45,9 @@ class Sources(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def __getattr__(self, name: str) -> DataFrame:
-        try:
-            return self.__dict__["_tables"][name]
-        except KeyError:
-            raise AttributeError(name) from None
+        if name in self.__dict__.get("_tables", {}):
+            return self[name]
+        raise AttributeError(name)
 
     def replace(self, **tables: DataFrame) -> "Sources":
         merged = dict(self._tables)
@@ -89,10 +97,10 @@ def _empty_count(c: Column, dtype: T.DataType) -> Column:
     return F.lit(0)
 
 
-def _conform_column(raw: DataFrame, name: str, field: T.StructField, table: str) -> Column:
-    if name not in raw.columns:
+def _conform_column(raw_schema: T.StructType, name: str, field: T.StructField, table: str) -> Column:
+    if name not in raw_schema.fieldNames():
         raise SourceSchemaError(f"{table}: missing column {name}")
-    have = raw.schema[name].dataType
+    have = raw_schema[name].dataType
     want = field.dataType
     c = F.col(name)
     if have == want:
@@ -108,14 +116,17 @@ def _conform_column(raw: DataFrame, name: str, field: T.StructField, table: str)
 def conform_types(raw: DataFrame, name: str) -> DataFrame:
     """Declared column names and types of table ``name``; strings untouched."""
     schema = SCHEMAS[name]
-    return raw.select(*[_conform_column(raw, f.name, f, name).alias(f.name) for f in schema.fields])
+    raw_schema = raw.schema
+    return raw.select(*[_conform_column(raw_schema, f.name, f, name).alias(f.name) for f in schema.fields])
 
 
 def conform(raw: DataFrame, name: str) -> DataFrame:
     """Declared schema, and every empty string turned into NULL (batch or stream)."""
     schema = SCHEMAS[name]
-    typed = conform_types(raw, name)
-    return typed.select(*[_empty_to_null(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    raw_schema = raw.schema
+    return raw.select(
+        *[_empty_to_null(_conform_column(raw_schema, f.name, f, name), f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -130,7 +141,7 @@ def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def load_sources(spark: SparkSession, location: str, tables: tuple[str, ...] = TABLES) -> Sources:
     """Scan the raw extracts under ``location`` (one ``NAME.parquet`` each)."""
-    return Sources({name: load_table(spark, location, name) for name in tables})
+    return Sources({name: (lambda n=name: load_table(spark, location, n)) for name in tables})
 
 
 def load_report(spark: SparkSession, location: str) -> DataFrame:
