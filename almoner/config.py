@@ -75,9 +75,11 @@ class Config:
         )
     )
 
+    def __post_init__(self) -> None:
+        if isinstance(self.as_of, str):
+            object.__setattr__(self, "as_of", _dt.date.fromisoformat(self.as_of))
+
     def with_as_of(self, as_of: _dt.date | str) -> "Config":
-        if isinstance(as_of, str):
-            as_of = _dt.date.fromisoformat(as_of)
         return replace(self, as_of=as_of)
 
 
