@@ -101,9 +101,9 @@ def gift_household_attribution(gifts: DataFrame, credits: DataFrame) -> DataFram
 # --- eligibility, splits, posting, channel -----------------------------------
 
 
-def eligible_gifts(gifts: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Unadjusted gifts of our unit and institution with a positive entered amount."""
-    return gifts.where(
+def eligibility(cfg: Config = DEFAULT) -> F.Column:
+    """Unadjusted, our unit and institution, positive entered amount (NULL fails each test)."""
+    return (
         (F.col("adjustment_flg") == F.lit("N"))
         & (F.col("business_unit") == F.lit(cfg.business_unit))
         & (F.col("institution") == F.lit(cfg.institution))
@@ -111,6 +111,11 @@ def eligible_gifts(gifts: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def eligible_gifts(gifts: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Unadjusted gifts of our unit and institution with a positive entered amount."""
+    return gifts.where(eligibility(cfg))
+
+
 def _accounts(accounts: DataFrame, cfg: Config) -> DataFrame:
     renamed = accounts.select(
         F.col("designation").alias("_acct_designation"),
@@ -163,10 +168,13 @@ def strict_split_gifts(splits: DataFrame, accounts: DataFrame, cfg: Config = DEF
     return splits.join(acct, splits["designation"] == acct["_acct_designation"], "left_semi").select(*GIFT_KEY)
 
 
+def posted(cfg: Config = DEFAULT) -> F.Column:
+    """A posted batch: the posted status and a post date."""
+    return (F.col("sess_status") == F.lit(cfg.posted_status)) & F.col("av_post_dt").isNotNull()
+
+
 def posted_sessions(sessions: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    return sessions.where(
-        (F.col("sess_status") == F.lit(cfg.posted_status)) & F.col("av_post_dt").isNotNull()
-    ).select("session_no", "av_post_dt")
+    return sessions.where(posted(cfg)).select("session_no", "av_post_dt")
 
 
 def posted_gifts(gifts: DataFrame, sessions: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almoner.config import DEFAULT, Config
 from almoner.functions.parties import BLANK, household_of_pair, sorted_code_list
@@ -128,23 +129,26 @@ def involvement_code_list(people: DataFrame, involvements: DataFrame, cfg: Confi
     return people.join(lists, people["emplid"] == lists["_inv_emplid"], "left").drop("_inv_emplid")
 
 
-PERSON_SUMMARY_COLUMNS = (
-    "emplid",
-    "household_id",
-    "state",
-    "postal",
-    "country",
-    "territory",
-    "birthdate",
-    "age",
-    "gender",
-    "marital_status",
-    "spouse_emplid",
-    "dt_of_death",
-    "constituent_types",
-    "service_indicators",
-    "involvement_codes",
-    "source_code",
+# Declared columns of the person summary table.
+PERSON_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("emplid", T.StringType()),
+        T.StructField("household_id", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("postal", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("territory", T.IntegerType()),
+        T.StructField("birthdate", T.DateType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("marital_status", T.StringType()),
+        T.StructField("spouse_emplid", T.StringType()),
+        T.StructField("dt_of_death", T.DateType()),
+        T.StructField("constituent_types", T.StringType()),
+        T.StructField("service_indicators", T.StringType()),
+        T.StructField("involvement_codes", T.StringType()),
+        T.StructField("source_code", T.StringType()),
+    ]
 )
 
 

@@ -156,7 +156,8 @@ def gift_household_attribution(spark: SparkSession, location: str, cfg: Config =
 
 
 def eligible_gifts(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
-    return G.eligible_gifts(loader.load_table(spark, location, "gift_details"), cfg)
+    src = loader.load_sources(spark, location)
+    return G.eligible_gifts(src.where("gift_details", G.eligibility(cfg)), cfg)
 
 
 _LINE_COLUMNS = (

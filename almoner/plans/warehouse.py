@@ -100,7 +100,8 @@ class Warehouse:
     def credited(self) -> DataFrame:
         """Eligible gifts with their primary credit, donor and household."""
         attributed = self.credits.select(*G.GIFT_KEY, "donor_id", "household_id", "sa_id_type")
-        return G.eligible_gifts(self.src.gift_details, self.cfg).join(attributed, G.GIFT_KEY, "inner")
+        gifts = self.src.where("gift_details", G.eligibility(self.cfg))
+        return G.eligible_gifts(gifts, self.cfg).join(attributed, G.GIFT_KEY, "inner")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -125,7 +126,7 @@ class Warehouse:
         s = self.src
         return M.fact_rows(
             self.credited,
-            s.gift_sessions,
+            s.where("gift_sessions", G.posted(self.cfg)),
             s.gift_designations,
             s.account_master,
             s.tx_data,

@@ -28,8 +28,13 @@ class Sources(Mapping[str, DataFrame]):
     footers of tables it does not touch.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+        raw: Mapping[str, Callable[[], DataFrame]] | None = None,
+    ):
         self._tables = dict(tables)
+        self._raw = dict(raw or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         value = self._tables[name]
@@ -52,7 +57,21 @@ class Sources(Mapping[str, DataFrame]):
     def replace(self, **tables: DataFrame) -> "Sources":
         merged = dict(self._tables)
         merged.update(tables)
-        return Sources(merged)
+        raw = {k: v for k, v in self._raw.items() if k not in tables}
+        return Sources(merged, raw)
+
+    def where(self, name: str, predicate: Column) -> DataFrame:
+        """Table ``name`` restricted by ``predicate``, with the predicate read by the scan.
+
+        Conforming wraps string columns in an expression that Parquet cannot
+        filter on, so when the raw extract is at hand the predicate is also
+        applied to it before conforming, where it reaches the file scan.  Only
+        predicates that treat an empty string like NULL (comparisons with
+        non-empty literals, conditions on non-string columns) may be given.
+        """
+        if name in self._raw:
+            return conform(self._raw[name]().where(predicate), name).where(predicate)
+        return self[name].where(predicate)
 
 
 def table_path(location: str, name: str) -> str:
@@ -141,7 +160,10 @@ def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def load_sources(spark: SparkSession, location: str, tables: tuple[str, ...] = TABLES) -> Sources:
     """Scan the raw extracts under ``location`` (one ``NAME.parquet`` each)."""
-    return Sources({name: (lambda n=name: load_table(spark, location, n)) for name in tables})
+    return Sources(
+        {name: (lambda n=name: load_table(spark, location, n)) for name in tables},
+        raw={name: (lambda n=name: spark.read.parquet(table_path(location, n))) for name in tables},
+    )
 
 
 def load_report(spark: SparkSession, location: str) -> DataFrame:
