@@ -22,6 +22,7 @@ from almoner.operators import reports as R
 from almoner.plans import refresh as _refresh
 from almoner.plans.warehouse import Warehouse
 from almoner.session import fresh_folder
+from almoner.streaming import first_gift_alerts as _first_gift_alerts
 from almoner.streaming import posted_totals as _posted_totals
 from almoner.sources import loader
 from almoner.sources.validation import validate_sources as _validate
@@ -423,6 +424,20 @@ def streaming_posted_daily_totals(spark: SparkSession, location: str, cfg: Confi
     )
 
 
+def streaming_first_gift_alerts(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Stream gift, credit and split rows under ``location`` into each household's first gift.
+
+    Returns the first gifts once every available row is read; the alerts of
+    each micro-batch stay under the run folder next to them.
+    """
+    base = fresh_folder(spark, "first-gift-alerts")
+    wh = _wh(spark, location, cfg)
+    store = _first_gift_alerts.run_first_gift_alerts(
+        spark, location, wh.households, wh.src.account_master, f"{base}/checkpoint", f"{base}/state", cfg
+    )
+    return store.firsts()
+
+
 # --- propensity models ----------------------------------------------------------------------------------
 
 
