@@ -220,6 +220,9 @@ class FirstGiftState:
         prev_gifts = self.read("gifts", prev, GIFTS_SCHEMA)
         prev_firsts = self.read("firsts", prev, FIRSTS_SCHEMA)
 
+        # Stored once: both the gift table and the affected households read it.
+        recomputed.write.mode("overwrite").parquet(f"{out}/recomputed")
+        recomputed = self.spark.read.schema(GIFTS_SCHEMA).parquet(f"{out}/recomputed")
         gifts, affected = fold(prev_gifts, touched, recomputed)
         gifts.write.mode("overwrite").parquet(f"{out}/gifts")
         gifts = self.spark.read.schema(GIFTS_SCHEMA).parquet(f"{out}/gifts")
