@@ -40,6 +40,32 @@ def program_mix(lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def program_mix_by_fy(lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Per household and fiscal year: designated amount, its program parts and that year's category.
+
+    The same lines and program rules as the whole-history mix, split by the
+    fiscal year of the gift date, so a household's move between programs
+    shows year by year.  Lines without a gift date have no fiscal year and
+    are left out.
+    """
+    pub, radio, inst = _program_flags(cfg)
+    fy = fiscal_year(F.col("gift_dt"), cfg.fy_start_month).cast("int")
+    mix = (
+        lines.where(F.col("gift_dt").isNotNull())
+        .groupBy("household_id", fy.alias("fiscal_year"))
+        .agg(
+            F.sum("designation_amt").cast("decimal(28,2)").alias("total_amt"),
+            F.sum(_amount_when(pub)).cast("decimal(28,2)").alias("publication_amt"),
+            F.sum(_amount_when(radio)).cast("decimal(28,2)").alias("radio_amt"),
+            F.sum(_amount_when(inst)).cast("decimal(28,2)").alias("institute_amt"),
+        )
+    )
+    return mix.withColumn(
+        "donor_category",
+        donor_category(F.col("total_amt"), F.col("publication_amt"), F.col("radio_amt"), F.col("institute_amt")),
+    )
+
+
 def donor_category(total: Column, publication: Column, radio: Column, institute: Column) -> Column:
     """Single-program when one program holds the total, else the strictly largest combination."""
     return (

@@ -200,6 +200,37 @@ def reactivation_rates(lifecycle: DataFrame, history: DataFrame) -> DataFrame:
     return agg.withColumn("reactivation_rate", _rate(F.col("reactivated"), F.col("households")))
 
 
+def lapsed_reactivation_by_channel(fact_rows: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Lapsed households that give again in a year, by the gift source of their first gift that year.
+
+    A household counts for a fiscal year when it starts the year in a lapsed
+    status and has a posted gift of the fact dated in that year.  Its
+    reactivating gift is the earliest of those gifts (date, then gift
+    number, then batch); the gift's smallest gift source names the channel,
+    NULL when it has none.  The fact is reduced to one row per gift and then
+    per household and year (partial aggregations) before it meets the
+    lifecycle rows on ``lifecycle_id``.
+    """
+    per_gift = fact_rows.groupBy("lifecycle_id", "session_no", "gift_no").agg(
+        F.min("gift_dt").alias("gift_dt"),
+        F.sum("designation_amt").alias("amount"),
+        F.min("gift_source").alias("gift_source"),
+    )
+    per_year = per_gift.groupBy("lifecycle_id").agg(
+        F.min(F.struct("gift_dt", "gift_no", "session_no", "gift_source", "amount")).alias("_first"),
+        F.sum("amount").alias("_fy_amount"),
+    )
+    lapsed = lifecycle.where(F.col("lifecycle_status").isin(*LAPSED)).select(
+        "lifecycle_id", "fiscal_year", "lifecycle_status"
+    )
+    joined = lapsed.join(per_year, "lifecycle_id", "inner")
+    return joined.groupBy("fiscal_year", "lifecycle_status", F.col("_first.gift_source").alias("gift_source")).agg(
+        F.count(F.lit(1)).alias("households"),
+        F.sum("_first.amount").cast(MONEY).alias("reactivating_amount"),
+        F.sum("_fy_amount").cast(MONEY).alias("fy_amount"),
+    )
+
+
 def lifecycle_transitions(lifecycle: DataFrame) -> DataFrame:
     """Households per fiscal year, prior-year status and status."""
     df = lifecycle.withColumn("_t", label_fy(F.col("fiscal_year")))

@@ -259,6 +259,11 @@ def donor_category(spark: SparkSession, location: str, cfg: Config = DEFAULT) ->
     )
 
 
+def household_fy_totals_by_program(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Each household's giving per fiscal year split into publication, radio and institute funds."""
+    return H.program_mix_by_fy(_wh(spark, location, cfg).lines, cfg)
+
+
 def giving_level(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
     profile = H.household_gift_profile(_wh(spark, location, cfg).lines, cfg)
     return profile.select(
@@ -313,6 +318,12 @@ def reactivation_rates(spark: SparkSession, location: str, cfg: Config = DEFAULT
     return R.reactivation_rates(wh.lifecycle, wh.history)
 
 
+def lapsed_reactivation_by_channel(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Reactivated lapsed households by the gift source of their reactivating gift."""
+    wh = _wh(spark, location, cfg)
+    return R.lapsed_reactivation_by_channel(wh.fact_rows, wh.lifecycle)
+
+
 def lifecycle_transitions(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
     return R.lifecycle_transitions(_wh(spark, location, cfg).lifecycle)
 
