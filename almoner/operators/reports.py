@@ -165,7 +165,8 @@ def rfm_segments(fact: DataFrame, anchor: DataFrame) -> DataFrame:
     df = global_position(df, [F.col("recency_days").asc(), F.col("household_id").asc()], "_r_pos")
     df = global_position(df, [F.col("frequency").desc(), F.col("household_id").asc()], "_f_pos")
     df = global_position(df, [F.col("monetary").desc(), F.col("household_id").asc()], "_m_pos")
-    total = F.broadcast(per_household.agg(F.count(F.lit(1)).alias("_n")))
+    # Counted from the positioned rows, which are read back from the checkpoint.
+    total = F.broadcast(df.agg(F.count(F.lit(1)).alias("_n")))
     df = df.crossJoin(total)
     r = 6 - ntile_of_position(F.col("_r_pos"), F.col("_n"), 5)
     f = 6 - ntile_of_position(F.col("_f_pos"), F.col("_n"), 5)
