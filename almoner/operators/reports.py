@@ -85,7 +85,8 @@ def first_year_retention_by_staff(history: DataFrame, anchor: DataFrame, assignm
     a = F.broadcast(anchor.where(F.col("anchor_fy").isNotNull()).select("anchor_fy"))
     per_household = per_household.crossJoin(a).where(F.col("cohort_fy") + 1 <= F.col("anchor_fy"))
     staff = assignments.select(F.col("household_id").alias("_a_household"), "staff_id")
-    joined = per_household.join(staff, per_household["household_id"] == staff["_a_household"], "left")
+    # Null-safe: a NULL household id is a group of its own on both sides.
+    joined = per_household.join(staff, per_household["household_id"].eqNullSafe(staff["_a_household"]), "left")
     agg = joined.groupBy("staff_id", "cohort_fy").agg(
         F.count(F.lit(1)).alias("cohort_households"),
         F.count_if(F.col("_retained")).alias("retained_households"),
@@ -270,19 +271,20 @@ def portfolio_outcomes(
     assignments: DataFrame, lifecycle: DataFrame, growth: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Per officer and lifecycle year: households, amount, upgrades, lapses and reactivations."""
+    # Household joins are null-safe: a NULL household id is a group of its own.
     staff = assignments.select("household_id", "staff_id")
-    life = lifecycle.select("household_id", "fiscal_year", "lifecycle_status").withColumn(
-        "_t", label_fy(F.col("fiscal_year"))
-    )
-    df = staff.join(life, "household_id", "inner")
+    life = lifecycle.select(
+        F.col("household_id").alias("_l_household"), "fiscal_year", "lifecycle_status"
+    ).withColumn("_t", label_fy(F.col("fiscal_year")))
+    df = staff.join(life, staff["household_id"].eqNullSafe(life["_l_household"]), "inner").drop("_l_household")
     g = growth.select(
         F.col("household_id").alias("_g_household"), F.col("fiscal_year").alias("_g_fy"), "fy_total", "movement"
     )
-    df = df.join(g, (df["household_id"] == g["_g_household"]) & (df["_t"] == g["_g_fy"]), "left")
+    df = df.join(g, df["household_id"].eqNullSafe(g["_g_household"]) & (df["_t"] == g["_g_fy"]), "left")
     gave = history.select(F.col("household_id").alias("_h_household"), F.col("fiscal_year").alias("_h_fy")).withColumn(
         "_gave", F.lit(True)
     )
-    df = df.join(gave, (df["household_id"] == gave["_h_household"]) & (df["_t"] == gave["_h_fy"]), "left")
+    df = df.join(gave, df["household_id"].eqNullSafe(gave["_h_household"]) & (df["_t"] == gave["_h_fy"]), "left")
     lapsed = F.col("lifecycle_status").isin(*LAPSED)
     return df.groupBy("staff_id", "fiscal_year").agg(
         F.count(F.lit(1)).alias("households"),
