@@ -118,32 +118,37 @@ def fold(prev_gifts: DataFrame, touched: DataFrame, recomputed: DataFrame) -> tu
     return gifts, affected
 
 
+def by_household(df: DataFrame, households: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on ``household_id``, null-safe: a NULL household is a group of its own."""
+    keys = households.select(F.col("household_id").alias("_k"))
+    return df.join(keys, df["household_id"].eqNullSafe(keys["_k"]), how)
+
+
 def refold_firsts(prev_firsts: DataFrame, gifts: DataFrame, affected: DataFrame) -> DataFrame:
     """Firsts of unaffected households kept, affected ones recomputed from their gifts."""
-    kept = prev_firsts.join(affected, "household_id", "left_anti")
-    fresh = first_gifts(gifts.join(affected, "household_id", "left_semi"))
+    kept = by_household(prev_firsts, affected, "left_anti")
+    fresh = first_gifts(by_household(gifts, affected, "left_semi"))
     return kept.unionByName(fresh.select(*prev_firsts.columns))
 
 
 def changes(prev_firsts: DataFrame, firsts: DataFrame, affected: DataFrame, batch_id: int) -> DataFrame:
     """Households whose first gift appeared, moved or disappeared in this micro-batch."""
-    old = prev_firsts.join(affected, "household_id", "left_semi").select(
+    # Presence flags, not the ids, tell the sides apart: the household id itself may be NULL.
+    old = by_household(prev_firsts, affected, "left_semi").select(
         F.col("household_id").alias("_old_household"),
         F.col("first_gift_dt").alias("previous_gift_dt"),
         F.col("first_gift_no").alias("previous_gift_no"),
+        F.lit(True).alias("_had"),
     )
-    new = firsts.join(affected, "household_id", "left_semi")
-    j = new.join(old, new["household_id"] == old["_old_household"], "full")
+    new = by_household(firsts, affected, "left_semi").withColumn("_has", F.lit(True))
+    j = new.join(old, new["household_id"].eqNullSafe(old["_old_household"]), "full")
+    had, has = F.col("_had").isNotNull(), F.col("_has").isNotNull()
     same = F.col("first_gift_dt").eqNullSafe(F.col("previous_gift_dt")) & F.col("first_gift_no").eqNullSafe(
         F.col("previous_gift_no")
     )
-    change = (
-        F.when(F.col("_old_household").isNull(), "new")
-        .when(F.col("household_id").isNull(), "retracted")
-        .otherwise("corrected")
-    )
-    return j.where(~(F.col("household_id").isNotNull() & F.col("_old_household").isNotNull() & same)).select(
-        F.coalesce(F.col("household_id"), F.col("_old_household")).alias("household_id"),
+    change = F.when(~had, "new").when(~has, "retracted").otherwise("corrected")
+    return j.where(~(had & has & same)).select(
+        F.when(has, F.col("household_id")).otherwise(F.col("_old_household")).alias("household_id"),
         "first_gift_dt",
         "first_gift_no",
         "previous_gift_dt",
