@@ -36,26 +36,29 @@ def _grams(words: str, size: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def _winnowed(grams: str) -> Column:
-    """Distinct (hash, position) minima of each ``SPAN`` neighbouring grams, the first of equals."""
+def _winnowed(docs: DataFrame, grams: str) -> DataFrame:
+    """Add ``marks``: the (hash, position) minimum of each ``SPAN`` neighbouring grams, the first of equals."""
     n = F.size(grams) - (SPAN - 1)
     pick = lambda i: F.least(
         *[F.struct(F.get(F.col(grams), i + k).alias("h"), (i + k).cast("int").alias("p")) for k in range(SPAN)]
     )
-    return F.when(n > 0, F.array_distinct(F.transform(F.sequence(F.lit(0), n - 1), pick)))
+    minima = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), pick))
+    # Positions only grow, so a repeated minimum stands next to its first mention.
+    fresh = lambda m, i: (i == 0) | (m["p"] != F.get("minima", i - 1)["p"])
+    return docs.withColumn("minima", minima).withColumn("marks", F.filter("minima", fresh)).drop("minima")
 
 
 def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, key, item_id, start, length) of every benchmark window found in a document."""
     # Outer generators: a plain one would push a test of the array below the
     # projections and compute all words anew for every gram.
-    docs = docs.withColumn("grams", _grams("words", GRAM)).withColumn("marks", _winnowed("grams"))
+    docs = _winnowed(docs.withColumn("grams", _grams("words", GRAM)), "grams")
     marks = docs.select("doc_id", "key", "words", F.explode_outer("marks").alias("m")).select(
         "doc_id", "key", "words", F.col("m.h").alias("h"), F.col("m.p").alias("p")
     )
     long_items = items.where(F.size("words") >= WINDOW).withColumn("grams", _grams("words", GRAM))
     index = (
-        long_items.withColumn("marks", _winnowed("grams"))
+        _winnowed(long_items, "grams")
         .select("item_id", F.col("words").alias("item_words"), F.explode_outer("marks").alias("m"))
         .select("item_id", F.col("m.h").alias("h"), F.transform(
             F.sequence(F.lit(-(SPAN - 1)), F.lit(WINDOW - 1)),

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.llm import decontaminate, jaccard_join, language_id, line_dedup, packing
+from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, line_dedup, packing
+from almoner.llm import substring_dedup, top_inner_product
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -41,3 +42,19 @@ def repeated_line_removal(spark: SparkSession, location: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     return packing.pack(_table(spark, location, "documents"), tokenizer_file())
+
+
+def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """Each document without the passages that an earlier one holds."""
+    return substring_dedup.drop_repeated_chunks(_table(spark, location, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = _table(spark, location, "embeddings")
+    return top_inner_product.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def chat_training_turns(spark: SparkSession, location: str) -> DataFrame:
+    """Every conversation as each of its participants would speak it."""
+    return chat_perspectives.rotate_perspectives(_table(spark, location, "conversations"))
