@@ -35,5 +35,5 @@ def household_assignments(active: DataFrame) -> DataFrame:
     A min over (purpose, staff) is a partial aggregation, so an officer or a
     household with a very large number of rows is combined before the shuffle.
     """
-    best = active.groupBy("household_id").agg(F.min(F.struct("purpose_cd", "staff_id")).alias("_best"))
+    best = active.groupBy("household_id").agg(F.min(F.struct("purpose_cd", F.col("staff_id").isNull().alias("_unnamed"), "staff_id")).alias("_best"))
     return best.select("household_id", F.col("_best.staff_id").alias("staff_id"), F.col("_best.purpose_cd").alias("purpose_cd"))

@@ -217,12 +217,9 @@ def household_gift_lines(credited: DataFrame, splits: DataFrame, accounts: DataF
 
 
 def first_gifts(lines: DataFrame) -> DataFrame:
-    """Each household's earliest line by date, then smallest gift number on that date."""
-    first = (
-        lines.where(F.col("gift_dt").isNotNull())
-        .groupBy("household_id")
-        .agg(F.min(F.struct("gift_dt", "gift_no")).alias("_first"))
-    )
+    """Each household's earliest line by date, then smallest gift number; undated lines come last."""
+    undated = F.col("gift_dt").isNull().alias("_undated")
+    first = lines.groupBy("household_id").agg(F.min(F.struct(undated, "gift_dt", "gift_no")).alias("_first"))
     return first.select(
         "household_id",
         F.col("_first.gift_dt").alias("first_gift_dt"),

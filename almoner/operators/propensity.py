@@ -169,9 +169,9 @@ def retention_propensity(
     following = history.select(F.col("household_id").alias("_h"), F.col("fiscal_year").alias("_fy"))
     labelled = population.join(
         following,
-        (population["household_id"] == following["_h"]) & (following["_fy"] == population["_last"] + 1),
+        population["household_id"].eqNullSafe(following["_h"]) & (following["_fy"] == population["_last"] + 1),
         "left",
-    ).select("household_id", "_last", F.col("_h").isNotNull().alias("label"))
+    ).select("household_id", "_last", F.col("_fy").isNotNull().alias("label"))
     feats = giving_features(gifts.crossJoin(a), F.col("_last"), cfg).drop("_last")
     df = labelled.join(feats, "household_id", "left").drop("_last")
     df = _with_attributes(df, attrs).fillna(0.0, subset=GIVING_FEATURES)

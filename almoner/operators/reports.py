@@ -194,7 +194,7 @@ def reactivation_rates(lifecycle: DataFrame, history: DataFrame) -> DataFrame:
         "_gave", F.lit(True)
     )
     joined = lapsed.join(
-        gave, (lapsed["household_id"] == gave["_h_household"]) & (lapsed["_t"] == gave["_h_fy"]), "left"
+        gave, lapsed["household_id"].eqNullSafe(gave["_h_household"]) & (lapsed["_t"] == gave["_h_fy"]), "left"
     )
     agg = joined.groupBy("fiscal_year", "lifecycle_status").agg(
         F.count(F.lit(1)).alias("households"), F.count_if(F.coalesce(F.col("_gave"), F.lit(False))).alias("reactivated")
@@ -456,7 +456,7 @@ def late_entries(posted: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 # --- approximate and sampled ----------------------------------------------------------------
 
 
-def approx_distinct_households_by_fy(fact: DataFrame, cfg: Config = DEFAULT, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_households_by_fy(fact: DataFrame, cfg: Config = DEFAULT, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimates of distinct households and donors per fiscal year."""
     return fact.groupBy(_fy(cfg).alias("fiscal_year")).agg(
         F.approx_count_distinct("household_id", rsd).alias("households"),
