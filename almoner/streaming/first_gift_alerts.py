@@ -95,14 +95,10 @@ def gift_first_lines(
     accounts: DataFrame,
     cfg: Config = DEFAULT,
 ) -> DataFrame:
-    """Per gift with a dated line: its household and earliest line date (same rules as the batch build)."""
+    """Per gift: its household and earliest line date, NULL when undated (same rules as the batch build)."""
     credited = credited_gifts(details, credits, households, cfg)
     lines = household_gift_lines(credited, splits, accounts, cfg)
-    return (
-        lines.where(F.col("gift_dt").isNotNull())
-        .groupBy(*GIFT_KEY, "household_id")
-        .agg(F.min("gift_dt").alias("gift_dt"))
-    )
+    return lines.groupBy(*GIFT_KEY, "household_id").agg(F.min("gift_dt").alias("gift_dt"))
 
 
 def fold(prev_gifts: DataFrame, touched: DataFrame, recomputed: DataFrame) -> tuple[DataFrame, DataFrame]:
