@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, line_dedup, packing
-from almoner.llm import substring_dedup, top_inner_product
+from almoner.llm import substring_dedup, suffix_dedup, top_inner_product
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -49,6 +50,16 @@ def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
     return substring_dedup.drop_repeated_chunks(_table(spark, location, "documents"))
 
 
+def repeated_string_removal(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    cut = suffix_dedup.drop_repeated_strings(_table(spark, location, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     vectors = _table(spark, location, "embeddings")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, line_dedup, packing
-from almoner.llm import substring_dedup, top_inner_product
+from almoner.llm import substring_dedup, suffix_dedup, top_inner_product
 
 DOCS = "doc_id long, text string, n_lines string"
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -104,3 +104,22 @@ def test_repeated_passage_goes_and_the_rest_stays(spark):
     got = {r.doc_id: r for r in substring_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].text == rows[0][1] and got[3].text is None
     assert got[2].text.startswith("Second") and got[2].text.endswith("Own end.") and got[2].n_removed > 600
+
+
+def test_repeated_strings_equal_brute_force(spark):
+    rng = np.random.default_rng(11)
+    base = ["".join(rng.choice(list("abé "), 60)) for _ in range(4)]
+    texts = [base[0], base[1] + base[0][5:50], "a" * 50, None, "", base[0][:30] + "x" + base[0][31:], base[2] + base[2] + base[3], base[3][7:]]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        gone = set()
+        for s in range(len(data) - 11):
+            if data[s : s + 12] in seen:
+                gone.update(range(s, s + 12))
+            seen.add(data[s : s + 12])
+        want[i] = (len(data), bytes(b for j, b in enumerate(data) if j not in gone), sum(j - 1 not in gone for j in gone))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = suffix_dedup.drop_repeated_strings(table, length=12).collect()
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in rows} == want
+    assert suffix_dedup.drop_repeated_strings(table.limit(0)).count() == 0
