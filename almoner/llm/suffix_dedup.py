@@ -73,67 +73,65 @@ def segments(data: bytes, length: int = LENGTH) -> list[tuple[np.ndarray, ...]]:
             step *= 2
         start = np.flatnonzero(np.diff(place, prepend=-1))
         count = np.diff(start, append=len(place))
-        out.append((start + lo, count, value[start].view(np.int64), part.at(start, count + length - 1).view(np.int64)))
+        out.append((start + lo, count, value[start], part.at(start, count + length - 1)))
     return out
 
 
+FIELDS = ["doc_id", "start", "count", "anchor", "content"]
+ROWS = "doc_id long, start int, count int, anchor long, content long"
+
+
+def _batch(doc: int | None, *columns: np.ndarray) -> pa.RecordBatch:
+    start, count, anchor, content = columns
+    ids = pa.array([doc] * len(start), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], FIELDS
+    )
+
+
 def _segment_table(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for doc, key, text in zip(*(whole.column(c) for c in ("doc_id", "key", "text"))):
-                for start, count, anchor, content in segments((text.as_py() or "").encode("utf-8", "replace"), length):
-                    same = lambda v: pa.array([v.as_py()] * len(start), pa.int64())
-                    yield pa.RecordBatch.from_arrays(
-                        [same(doc), same(key), pa.array(start), pa.array(count), pa.array(anchor), pa.array(content)],
-                        ["doc_id", "key", "start", "count", "anchor", "content"],
-                    )
+            for doc, text in zip(whole.column("doc_id"), whole.column("text")):
+                for columns in segments((text.as_py() or "").encode("utf-8", "replace"), length):
+                    yield _batch(doc.as_py(), *columns)
 
-    return texts.mapInArrow(run, "doc_id long, key long, start long, count long, anchor long, content long")
+    return texts.mapInArrow(run, ROWS)
 
 
 def _string_table(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, key, start, count, anchor, content) of each single string in the segments listed in ``parts``."""
+    """Each single string of the segments listed in ``parts``, as a segment of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for doc, key, text, parts in zip(*(whole.column(c) for c in ("doc_id", "key", "text", "parts"))):
-                data = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
-                wanted = sorted((p["start"], p["count"]) for p in parts.as_py())
-                starts = np.concatenate([np.arange(s, s + n) for s, n in wanted])
+            for doc, text, parts in zip(*(whole.column(c) for c in ("doc_id", "text", "parts"))):
+                data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
+                starts = np.concatenate([np.arange(p["start"], p["start"] + p["count"]) for p in parts.as_py()])
                 for lo in np.unique(starts // BLOCK) * BLOCK:
                     at = starts[(starts >= lo) & (starts < lo + BLOCK)] - lo
                     part = PrefixHash(data[lo : lo + BLOCK + length - 1])
-                    full, half = np.full(len(at), length), np.full(len(at), length // 2)
-                    same = lambda v: pa.array([v] * len(at), pa.int64())
-                    yield pa.RecordBatch.from_arrays(
-                        [same(doc.as_py()), same(key.as_py()), pa.array(at + lo), same(1),
-                         pa.array(part.at(at, half).view(np.int64)), pa.array(part.at(at, full).view(np.int64))],
-                        ["doc_id", "key", "start", "count", "anchor", "content"],
-                    )
-
-    return texts.mapInArrow(run, "doc_id long, key long, start long, count long, anchor long, content long")
+                    half, full = part.at(at, np.full(len(at), length // 2)), part.at(at, np.full(len(at), length))
+                    yield _batch(doc.as_py(), at + lo, np.ones(len(at)), half, full)
 
-
-PLACE = "struct(doc_id, key, start)"
-SAME = ["anchor", "content", "count"]
+    return texts.mapInArrow(run, ROWS)
 
 
 def _firsts(rows: DataFrame) -> DataFrame:
-    """The earliest place of each different content, and whether there are later ones."""
-    found = rows.groupBy(*SAME).agg(F.expr(f"min({PLACE})").alias("first"), F.expr(f"max({PLACE})").alias("last"))
-    return staged(found.select(*SAME, "first", (F.col("first") != F.col("last")).alias("again")), "first-places")
+    """The earliest place of each different content, and whether there are more."""
+    found = rows.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"), F.count("*").alias("n"))
+    return found.select("anchor", "content", "first", (F.col("n") > 1).alias("again"))
 
 
 def _later(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    return rows.join(firsts.where("again").drop("again"), SAME).where(f"{PLACE} != first").select("doc_id", "key", "start", "count")
+    """The rows whose content has an earlier place."""
+    repeated = firsts.where("again").select("anchor", "content", "first")
+    return rows.join(repeated, ["anchor", "content"]).where("struct(doc_id, start, count) != first").select("doc_id", "start", "count")
 
 
 def _per_document(texts: DataFrame, parts: DataFrame, how: str) -> DataFrame:
     """``texts`` with the list ``parts`` of their (start, count); no longer than the text itself."""
-    listed = parts.groupBy(F.col("doc_id").alias("_d"), F.col("key").alias("_k")).agg(
-        F.collect_list(F.struct("start", "count")).alias("parts")
-    )
-    return texts.join(listed, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("key") == F.col("_k")), how).drop("_d", "_k")
+    listed = parts.groupBy(F.col("doc_id").alias("_d")).agg(F.collect_list(F.struct("start", "count")).alias("parts"))
+    return texts.join(listed, F.col("doc_id").eqNullSafe(F.col("_d")), how).drop("_d")
 
 
 def _cut(texts: DataFrame, length: int) -> DataFrame:
@@ -161,14 +159,18 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A byte goes when a string of ``length`` bytes around it also starts
     earlier, in a smaller doc_id or before it in the same text.  Null texts are
-    empty.  Equal rows count as one document and each get its result; a missing
-    doc_id comes before all others.  Other columns are ignored.
+    empty.  A doc_id names one text: rows that repeat it are taken as copies and
+    each get the result.  Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), "text")
-    parts = staged(_segment_table(texts, length), "segments")
-    firsts = _firsts(parts)
-    shared = staged(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    unsettled = firsts.join(shared, "anchor", "left_semi").select("first.*", "count")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    every = _segment_table(texts, length)
+    # Most anchors occur once; computing the segments again is cheaper than keeping them all.
+    met = staged(every.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
+    parts = staged(every.join(met, "anchor", "left_semi").select(*FIELDS), "segments")
+    firsts = staged(_firsts(parts), "first-segments")
+    mixed = staged(firsts.groupBy("anchor").count().where("count > 1").select("anchor"), "mixed-anchors")
+    unsettled = firsts.join(mixed, "anchor", "left_semi").select("first.*")
     strings = staged(_string_table(_per_document(texts, unsettled, "inner"), length), "strings")
-    gone = _later(parts, firsts).unionByName(_later(strings, _firsts(strings)))
+    repeated = staged(_firsts(strings).where("again"), "first-strings")
+    gone = _later(parts, firsts).unionByName(_later(strings, repeated))
     return _cut(_per_document(texts, gone, "left"), length)
