@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, line_dedup, packing
+from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, license_scan, line_dedup, packing
 from almoner.llm import substring_dedup, suffix_dedup, top_inner_product
 
 
@@ -35,6 +35,11 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     return language_id.predicted_languages(_table(spark, location, "documents"))
 
 
+def document_licences(spark: SparkSession, location: str) -> DataFrame:
+    """The licence notices in each document."""
+    return license_scan.scan_licences(_table(spark, location, "documents"))
+
+
 def repeated_line_removal(spark: SparkSession, location: str) -> DataFrame:
     """Each document without the lines that an earlier one repeats."""
     return line_dedup.drop_repeated_lines(_table(spark, location, "documents").select("doc_id", "text"))

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, line_dedup, packing
+from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, license_scan, line_dedup, packing
 from almoner.llm import substring_dedup, suffix_dedup, top_inner_product
 
 DOCS = "doc_id long, text string, n_lines string"
@@ -123,3 +123,15 @@ def test_repeated_strings_equal_brute_force(spark):
     rows = suffix_dedup.drop_repeated_strings(table, length=12).collect()
     assert {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in rows} == want
     assert suffix_dedup.drop_repeated_strings(table.limit(0)).count() == 0
+
+
+def test_licence_notices_are_told_from_prose(spark):
+    prose = "The garden behind the house was open to all.\nHer driving license was renewed in spring."
+    rows = [
+        (1, prose + "\n\nReleased under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, prose), (4, None), (5, ""),
+        (6, "Code is distributed under the GNU General Public License, version 3.\nLicensed under the Apache License, Version 2.0."),
+    ]
+    got = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_paragraphs, [(x.paragraph, x.family) for x in r.licences]) for r in got} == {
+        1: (3, [(2, "MIT")]), 2: (1, [(0, "CC-BY-NC")]), 3: (2, []), 4: (0, []), 5: (0, []), 6: (2, [(0, "GPL"), (1, "Apache")]),
+    }
