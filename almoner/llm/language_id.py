@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,10 +62,11 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     rows of each language.  A null text, or one without a letter, is "und"
     with score 0; so is every text when nothing is labelled.
     """
-    w = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     usable = labelled.select("text", "lang").where(r"lang is not null and text rlike '\\p{L}'")
-    sample = usable.withColumn("r", F.row_number().over(w)).where(F.col("r") <= ROWS_PER_LANGUAGE).collect()
-    sample.sort(key=lambda r: (r["lang"], r["r"]))
+    # One text for each hash cell, so no task ranks all texts of a common language.
+    cell = F.pmod(F.xxhash64("text"), F.lit(ROWS_PER_LANGUAGE)).alias("cell")
+    sample = usable.groupBy("lang", cell).agg(F.min_by("text", F.xxhash64("text", F.lit(1))).alias("text")).collect()
+    sample.sort(key=lambda r: (r["lang"], r["cell"]))
     model = fit([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
