@@ -48,31 +48,29 @@ def _winnowed(docs: DataFrame, grams: str) -> DataFrame:
     return docs.withColumn("minima", minima).withColumn("marks", F.filter("minima", fresh)).drop("minima")
 
 
+def _marks(texts: DataFrame, name: str) -> DataFrame:
+    """One row per kept hash ``h`` with its position ``p`` and the words around it.
+
+    The words are cut out before the rows are spread, as every row would
+    otherwise carry its whole text.
+    """
+    lead = SPAN - 1
+    missing = lambda p: F.greatest(F.lit(lead) - p, F.lit(0))
+    near = lambda p: F.concat(
+        F.array_repeat(F.lit(None).cast("string"), missing(p)),
+        F.slice("words", F.greatest(p - lead, F.lit(0)) + 1, F.lit(lead + WINDOW) - missing(p)),
+    )
+    marked = _winnowed(texts.withColumn("grams", _grams("words", GRAM)), "grams")
+    placed = F.transform("marks", lambda m: F.struct(m["h"].alias("h"), m["p"].alias("p"), near(m["p"]).alias(name)))
+    ids = [c for c in texts.columns if c != "words"]
+    return marked.select(*ids, F.explode_outer(placed).alias("m")).select(*ids, "m.*").where("h is not null")
+
+
 def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, key, item_id, start, length) of every benchmark window found in a document."""
-    # Outer generators: a plain one would push a test of the array below the
-    # projections and compute all words anew for every gram.
-    docs = _winnowed(docs.withColumn("grams", _grams("words", GRAM)), "grams")
-    marks = docs.select("doc_id", "key", "words", F.explode_outer("marks").alias("m")).select(
-        "doc_id", "key", "words", F.col("m.h").alias("h"), F.col("m.p").alias("p")
-    )
-    long_items = items.where(F.size("words") >= WINDOW).withColumn("grams", _grams("words", GRAM))
-    index = (
-        _winnowed(long_items, "grams")
-        .select("item_id", F.col("words").alias("item_words"), F.explode_outer("marks").alias("m"))
-        .select("item_id", F.col("m.h").alias("h"), F.transform(
-            F.sequence(F.lit(-(SPAN - 1)), F.lit(WINDOW - 1)),
-            lambda k: F.when(F.col("m.p") + k >= 0, F.get(F.col("item_words"), F.col("m.p") + k)),
-        ).alias("around_item"))
-    )
-    around = F.transform(
-        F.sequence(F.lit(-(SPAN - 1)), F.lit(WINDOW - 1)),
-        lambda k: F.when(F.col("p") + k >= 0, F.get(F.col("words"), F.col("p") + k)),
-    )
-    if holds_at_most(index, MAX_BROADCAST):
-        found = marks.join(F.broadcast(index), "h").withColumn("around", around)
-    else:
-        found = marks.withColumn("around", around).drop("words").join(index, "h")
+    marks = _marks(docs, "around")
+    index = _marks(items.where(F.size("words") >= WINDOW), "around_item").drop("p")
+    found = marks.join(F.broadcast(index) if holds_at_most(index, MAX_BROADCAST) else index, "h")
     same = lambda o: F.forall(
         F.sequence(o, o + (WINDOW - 1)), lambda k: F.coalesce(F.get("around", k) == F.get("around_item", k), F.lit(False))
     )
@@ -98,7 +96,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null texts and items have no words.  Repeated rows each get their result;
     items sharing an item_id count once.  Other columns are ignored.
     """
-    text = docs.select("doc_id", "text").withColumn("key", F.xxhash64("text")).withColumn("words", words_of(F.col("text")))
+    # Written once: each item length reads the words again.
+    text = staged(docs.select("doc_id", F.xxhash64("text").alias("key"), words_of(F.col("text")).alias("words")), "document-words")
     items = staged(benchmark.select("item_id", words_of(F.col("text")).alias("words")), "benchmark-words")
     hits = _hits(text, items)
     short = [r[0] for r in items.where(F.size("words").between(1, WINDOW - 1)).select(F.size("words")).distinct().collect()]
