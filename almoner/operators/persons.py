@@ -58,11 +58,9 @@ def person_age(people: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def spouse_candidates(relationships: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Active spouse rows with a related id."""
+    """Active spouse rows; the related id may be missing."""
     return relationships.where(
-        (F.col("eff_status") == F.lit("A"))
-        & F.col("people_relation").isin(*cfg.spouse_relations)
-        & F.col("emplid_related").isNotNull()
+        (F.col("eff_status") == F.lit("A")) & F.col("people_relation").isin(*cfg.spouse_relations)
     )
 
 
@@ -204,10 +202,13 @@ def household_roster(persons: DataFrame) -> DataFrame:
 
 
 def spouse_link_audit(people: DataFrame, relationships: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Persons whose active spouse links are ambiguous, one-way or leave the CRM."""
+    """Persons whose active spouse links are ambiguous, one-way or leave the CRM.
+
+    A person whose spouse rows all lack the related id has 0 ``spouse_rows``.
+    """
     active = spouse_candidates(relationships, cfg).select("emplid", "emplid_related").distinct()
     per_person = active.groupBy("emplid").agg(
-        F.count(F.lit(1)).alias("spouse_rows"), F.min("emplid_related").alias("chosen_spouse")
+        F.count("emplid_related").alias("spouse_rows"), F.min("emplid_related").alias("chosen_spouse")
     )
     ids = people.select(F.col("emplid").alias("_crm_emplid"))
     linked = per_person.join(ids, per_person["emplid"] == ids["_crm_emplid"], "left_semi")

@@ -86,13 +86,13 @@ def test_spouse_link_audit(spark, folder):
     ids = {r["emplid"] for r in people.select("emplid").collect()}
     links = defaultdict(set)
     for r in rel.collect():
-        if r["eff_status"] == "A" and r["people_relation"] in DEFAULT.spouse_relations and r["emplid_related"] is not None:
-            links[r["emplid"]].add(r["emplid_related"])
+        if r["eff_status"] == "A" and r["people_relation"] in DEFAULT.spouse_relations:
+            links[r["emplid"]].update({r["emplid_related"]} - {None})
     want = {}
     for person, spouses in links.items():
         if person not in ids:
             continue
-        chosen = min(spouses)
+        chosen = min(spouses, default=None)
         reciprocal = person in links.get(chosen, set())
         in_crm = chosen in ids
         if len(spouses) > 1 or not reciprocal or not in_crm:
