@@ -4,6 +4,9 @@ A line within ``EDITS`` edits of another shares at least one of its
 ``EDITS + 1`` segments with it unchanged, at nearly the same place.  Segments
 are indexed by line length; each line probes the lengths it could match, and
 what meets is verified with a banded edit distance.
+
+Short lines differ by a few edits without being variants of each other, so they
+count as repeated only when equal.
 """
 
 from __future__ import annotations
@@ -53,26 +56,33 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, at) of every line that an earlier one repeats; earlier is by doc_id, then place."""
+    """(doc_id, at) of every line that repeats an earlier one; earlier is by doc_id, then place.
+
+    Equal lines of any length count, and from ``min_chars`` characters on also
+    those within ``edits`` edits.  Blank lines hold nothing that could repeat.
+    """
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "at", F.trim("line").alias("line")).where(F.length("line") >= min_chars)
+    lines = lines.select("doc_id", "at", F.trim("line").alias("line")).where("line != ''")
     place = F.struct("doc_id", "at")
+    # Occurrences meet their line again by digest, so its text moves only once.
+    digest = F.unhex(F.md5("line"))
     firsts = staged(
         lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .withColumn("id", F.struct(F.xxhash64("line").alias("h"), F.crc32(F.col("line").cast("binary")).alias("c"))),
+        .withColumns({"id": F.monotonically_increasing_id(), "digest": digest}),
         "distinct-lines",
     )
-    order = firsts.select("id", "first")
-    pairs = staged(similar_lines(firsts.select("id", "line"), edits), "similar-lines")
+    long = firsts.where(F.length("line") >= min_chars)
+    order = long.select("id", "first")
+    pairs = staged(similar_lines(long.select("id", "line"), edits), "similar-lines")
     both = pairs.union(pairs.select("b", "a"))
     later = (
         both.join(order.select(F.col("id").alias("a"), F.col("first").alias("fa")), "a")
         .join(order.select(F.col("id").alias("b"), F.col("first").alias("fb")), "b")
         .where("fa > fb").select(F.col("a").alias("id")).distinct().withColumn("whole", F.lit(True))
     )
-    marked = firsts.join(later, "id", "left").where("whole or first != last").select("line", "first", "whole")
+    marked = firsts.join(later, "id", "left").where("whole or first != last").select("digest", "first", "whole")
     return (
-        lines.join(marked, "line")
+        lines.select("doc_id", "at", digest.alias("digest")).join(marked, "digest")
         .where(F.coalesce("whole", F.lit(False)) | (place != F.col("first")))
         .select("doc_id", "at").distinct()
     )
@@ -81,9 +91,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with ``text`` freed of repeated lines, and ``n_lines`` and ``n_removed``.
 
-    Lines under ``min_chars`` characters stay, as do all lines of rows without
-    a doc_id.  Rows that repeat a doc_id count as one document.  A null text
-    stays null with 0 lines; columns named like the new ones are replaced.
+    Lines under ``min_chars`` characters go only when equal to an earlier one.
+    Blank lines stay, as do all lines of rows without a doc_id.  Rows that
+    repeat a doc_id count as one document.  A null text stays null with 0
+    lines; columns named like the new ones are replaced.
     """
     # One short list of line numbers per document, so no longer than its text.
     gone = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("at").alias("_gone"))

@@ -49,6 +49,12 @@ def test_repeated_lines_go_with_their_variants(spark):
     assert got == {1: line + "\nown", 2: "start", 3: "", 4: None}
 
 
+def test_short_lines_go_only_when_equal(spark):
+    rows = [(1, "All rights reserved.\n\nown 1", "x"), (2, "own 2\n\n All rights reserved.\nAll rights reserved", "x")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("own 2\n\nAll rights reserved", 1)}
+
+
 def test_every_line_pair_within_the_edit_limit_is_found(spark):
     rng = np.random.default_rng(3)
     base = ["".join(rng.choice(list("abcd"), 12)) for _ in range(8)]
