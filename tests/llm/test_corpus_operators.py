@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, license_scan, line_dedup, packing
+from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, license_scan, license_texts, line_dedup, packing
 from almoner.llm import substring_dedup, suffix_dedup, top_inner_product
 
 DOCS = "doc_id long, text string, n_lines string"
@@ -141,3 +141,13 @@ def test_licence_notices_are_told_from_prose(spark):
     assert {r.doc_id: (r.n_paragraphs, [(x.paragraph, x.family) for x in r.licences]) for r in got} == {
         1: (3, [(2, "MIT")]), 2: (1, [(0, "CC-BY-NC")]), 3: (2, []), 4: (0, []), 5: (0, []), 6: (2, [(0, "GPL"), (1, "Apache")]),
     }
+
+
+def test_licence_texts_and_tags_are_found(spark):
+    mit = license_texts.TEXTS["MIT"][0]
+    rows = [
+        (1, "Copyright 2021 The Authors. All rights reserved. Released under the MIT License."), (2, "// SPDX-License-Identifier: MPL-2.0"),
+        (3, f"A tool for gardens. {mit}"), (4, license_texts.TEXTS["GPL"][0]), (5, "to deal in the Software without restriction, including"), (6, "Mit."),
+    ]
+    got = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [x.family for x in r.licences] for r in got} == {1: ["MIT"], 2: ["MPL"], 3: ["MIT"], 4: ["GPL"], 5: ["MIT"], 6: []}
