@@ -107,6 +107,6 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a recognisable language."""
+    """The documents whose text has a recognisable language; any text with a letter when none is labelled."""
     learn = docs.where(F.col("doc_id").isNotNull() & ~held_out())
-    return identify_language(docs, learn).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return identify_language(docs, learn).where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(docs.columns)

@@ -42,6 +42,12 @@ def test_languages_of_unseen_texts(spark):
     assert got == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_unlabelled_texts_are_kept(spark):
+    rows = [(1, "the garden", None), (2, "12 + 3", None), (3, None, None), (4, "das haus", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.drop_unidentified(table).collect()} == {1, 4}
+
+
 def test_repeated_lines_go_with_their_variants(spark):
     line = "this line is long enough to be compared with the others"
     rows = [(1, line + "\nown", "x"), (2, "start\n" + line.replace("long", "lng"), "x"), (3, line + "\n" + line, "x"), (4, None, "x")]
