@@ -1,8 +1,9 @@
 """Removal of repeated passages by content-defined chunks.
 
-A gear rolling hash over the last bytes decides where chunks end, so an
-insertion moves only the borders beside it.  Chunks are compared by digest,
-and all but the first occurrence of a chunk are removed.
+Chunks end where a gear rolling hash over the last bytes is the smallest far and
+wide.  A border thus depends on nearby bytes only, and a copied passage is cut
+alike in every text.  Chunks are compared by digest, and all but the first
+occurrence of a chunk are removed.
 """
 
 from __future__ import annotations
@@ -17,26 +18,40 @@ from pyspark.sql import functions as F
 
 from almoner.llm.staging import staged
 
-MIN_BYTES = 48
-CUT_BITS = 5
+REACH = 24
 GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256).astype(np.uint16)
 
 
+def _smallest(h: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of each ``size`` neighbouring values."""
+    width = 1
+    while 2 * width <= size:
+        h, width = np.minimum(h[:-width], h[width:]), 2 * width
+    return np.minimum(h[: len(h) - (size - width)], h[size - width :])
+
+
 def chunk_ends(data: bytes) -> list[int]:
-    """End offsets of the chunks of ``data``; none splits a UTF-8 character."""
-    b = np.frombuffer(data, np.uint8)
-    gear, h = GEAR[b], np.zeros(len(b), np.uint16)
-    for i in range(min(16, len(b))):
-        h[i:] += gear[: len(b) - i] << np.uint16(i)
-    cut = (h >> np.uint16(16 - CUT_BITS)) == 0
-    cut[:-1] &= (b[1:] & 0xC0) != 0x80
+    """End offsets of the chunks of ``data``; none splits a UTF-8 character.
+
+    Only a text of under ``REACH`` bytes gives a chunk that short.
+    """
     ends, last = [], 0
-    for end in (np.flatnonzero(cut) + 1).tolist():
-        if end - last >= MIN_BYTES:
-            ends.append(end)
-            last = end
-    if last < len(b):
-        ends.append(len(b))
+    if len(data) > 2 * REACH:
+        b = np.frombuffer(data, np.uint8)
+        gear, h = GEAR[b], np.zeros(len(b), np.uint16)
+        for i in range(16):
+            h[i:] += gear[: len(b) - i] << np.uint16(i)
+        h = h.astype(np.uint32)
+        h[:-1][(b[1:] & 0xC0) == 0x80] = 1 << 16
+        middle = h[REACH:-REACH]
+        cut = (middle == _smallest(h, 2 * REACH + 1)) & (middle < 1 << 16)
+        # Equal hashes within reach come from text that repeats at once, which is cut from its start on.
+        for end in (np.flatnonzero(cut) + REACH + 1).tolist():
+            if end - last > REACH:
+                ends.append(end)
+                last = end
+    if last < len(data):
+        ends.append(len(data))
     return ends
 
 
@@ -60,11 +75,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``text`` without repeated chunks, ``n_bytes`` and ``n_removed``.
 
-    The first occurrence (by doc_id, then place) of a chunk of ``MIN_BYTES`` or
-    more stays.  Rows that repeat a doc_id count as one document; rows without
+    The first occurrence (by doc_id, then place) of a chunk stays.  A short
+    text is one chunk, and the end of a text is one too.  Rows that repeat a doc_id count as one document; rows without
     a doc_id are left as they are; a null text stays null with 0 bytes.
     """
-    chunks = staged(_chunks(docs.where("doc_id is not null")), "chunks").where(F.col("end") - F.col("start") >= MIN_BYTES)
+    chunks = staged(_chunks(docs.where("doc_id is not null")), "chunks")
     place = F.struct("doc_id", "start")
     repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     gone = (

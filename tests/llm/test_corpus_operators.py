@@ -118,6 +118,25 @@ def test_repeated_passage_goes_and_the_rest_stays(spark):
     assert got[2].text.startswith("Second") and got[2].text.endswith("Own end.") and got[2].n_removed > 600
 
 
+def test_copied_passages_share_chunks_wherever_they_stand():
+    rng = np.random.default_rng(2)
+    noise = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8))
+
+    def chunks(text):
+        ends = substring_dedup.chunk_ends(text)
+        return {text[a:b] for a, b in zip([0, *ends], ends)}
+
+    for _ in range(300):
+        passage = noise(300)
+        assert chunks(noise(rng.integers(100, 600)) + passage + noise(300)) & chunks(noise(rng.integers(100, 600)) + passage + noise(300))
+
+
+def test_short_texts_and_last_bytes_go_when_repeated(spark):
+    rows = [(1, "A short text."), (2, "A short text."), (3, LONG), (4, LONG)]
+    got = {r.doc_id: r.text for r in substring_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "A short text.", 2: "", 3: LONG, 4: ""}
+
+
 def test_repeated_strings_equal_brute_force(spark):
     rng = np.random.default_rng(11)
     base = ["".join(rng.choice(list("abé "), 60)) for _ in range(4)]
