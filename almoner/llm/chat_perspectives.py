@@ -18,15 +18,17 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     ``turn``.  Characters ``mask_start`` to ``mask_end`` of it are learned from
     (equal when none are).  One row per turn keeps even an endless conversation
     spread over many tasks.  The system role is context, never a participant.
-    Turns without a conversation or role are left out; a null text is empty;
-    repeated rows stay repeated.
+    A turn without a role is an unnamed user's, and never learned from.  Turns
+    without a conversation are left out; a null text is empty; repeated rows
+    stay repeated.
     """
-    turns = turns.where("conv_id is not null and role is not null").select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    turns = turns.where("conv_id is not null").select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     speakers = turns.where("role != 'system'").select("conv_id", F.col("role").alias("participant")).distinct()
     own = F.col("role") == F.col("participant")
     head = (
         F.when(own, F.lit("<|assistant|>\n"))
         .when(F.col("role") == "system", F.lit("<|system|>\n"))
+        .when(F.col("role").isNull(), F.lit("<|user|>\n"))
         .otherwise(F.concat(F.lit("<|user|>\n"), "role", F.lit(": ")))
     )
     return turns.join(speakers, "conv_id").withColumn("head", head).select(

@@ -109,6 +109,15 @@ def test_chat_from_both_sides(spark):
     assert learned == {("user", 0): "Hi", ("user", 1): "", ("user", 2): "", ("assistant", 0): "", ("assistant", 1): "Hello", ("assistant", 2): ""}
 
 
+def test_turns_without_a_role_stay_as_context(spark):
+    # Made-up turns for this test.
+    turns = spark.createDataFrame([(1, 0, None, "Hi"), (1, 1, "assistant", "Hello")], "conv_id long, turn long, role string, text string")
+    rows = chat_perspectives.rotate_perspectives(turns).orderBy("turn").collect()
+    assert [(r.participant, r.segment, r.segment[r.mask_start : r.mask_end]) for r in rows] == [
+        ("assistant", "<|user|>\nHi\n", ""), ("assistant", "<|assistant|>\nHello\n", "Hello"),
+    ]
+
+
 def test_repeated_passage_goes_and_the_rest_stays(spark):
     rng = np.random.default_rng(1)
     passage = " ".join("".join(rng.choice(list("abcdeé"), 6)) for _ in range(150))
