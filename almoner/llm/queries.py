@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import chat_perspectives, decontaminate, jaccard_join, language_id, license_scan, line_dedup, packing
-from almoner.llm import substring_dedup, suffix_dedup, top_inner_product
+from almoner.llm import chat_perspectives, collocations, context_mixing, decontaminate, jaccard_join, language_id, license_scan
+from almoner.llm import line_dedup, packing, substring_dedup, suffix_dedup, top_inner_product, whitening
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -74,3 +74,18 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
 def chat_training_turns(spark: SparkSession, location: str) -> DataFrame:
     """Every conversation as each of its participants would speak it."""
     return chat_perspectives.rotate_perspectives(_table(spark, location, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The leading uncorrelated components of every embedding."""
+    return whitening.whitened_components(_table(spark, location, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, location, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, location: str) -> DataFrame:
+    """How probable each document is to a language model that one document in seven is kept from."""
+    return context_mixing.score_documents(_table(spark, location, "documents"), "crc32(cast(doc_id as string)) % 7 = 2")
