@@ -35,7 +35,7 @@ ROUND = 64
 # One training document in so many fits the first weights instead of the context counts.
 WEIGHT_SHARE = 16
 # Words at least this often (as a share of all tokens) are sent to every task: at most as many.
-FREQUENT = 20_000
+FREQUENT = 200_000
 BLOCK_BYTES = 4 << 20
 FLUSH = 1 << 23
 # How firmly the first weights hold against a document's own evidence.
@@ -209,23 +209,25 @@ def code_log_probability(b: Block, t: Tables, weights: np.ndarray, firmness: np.
     order = np.argsort(rounds, kind="stable")
     ends = np.cumsum(np.bincount(rounds))
     flat, held = weights.reshape(-1, ORDERS + 1), firmness.reshape(-1, ORDERS + 1)
+    one = np.float32(1)
     for lo, hi in zip(np.append(0, ends), ends):
         now = order[lo:hi]
         nodes, bits = _nodes(codes[now])
-        inputs, gate = [t.plain[nodes]], np.zeros(nodes.shape, np.int32)
+        inputs, gate = [t.plain.take(nodes)], np.zeros(nodes.shape, np.int64)
         for table, context in zip(t.contexts, contexts):
             c = context[now]
-            slot = (c >> np.uint32(20))[:, None] * np.uint32(REGION_SLOTS) + _slots(c & np.uint32((1 << 20) - 1), nodes)
-            value = table[slot]
+            region = (c >> np.uint32(20)).astype(np.int64) * REGION_SLOTS
+            value = table.take(region[:, None] + _slots(c & np.uint32((1 << 20) - 1), nodes))
             inputs.append((value >> 2).astype(np.float32) / 16)
             gate = gate * 4 + (value & 3)
         doc = b.doc[now]
         if not shared:
-            gate += (doc * GATES).astype(np.int32)[:, None]
-        odds = sum(flat[gate, i] * x for i, x in enumerate(inputs))
-        p = 1 / (1 + np.exp(-odds))
-        total += np.bincount(doc, np.log(np.where(bits, p, 1 - p) + 1e-12).sum(1), len(total))
-        miss, spread, where = bits - p, p * (1 - p), gate.ravel()
+            gate += doc[:, None] * GATES
+        now_weights = flat.astype(np.float32)
+        odds = sum(now_weights[:, i].take(gate) * x for i, x in enumerate(inputs))
+        p = one / (one + np.exp(-np.clip(odds, -15, 15)))
+        total += np.bincount(doc, np.log(np.where(bits, p, one - p)).sum(1, dtype=float), len(total))
+        miss, spread, where = bits.astype(np.float32) - p, p * (one - p), gate.ravel()
         for i, x in enumerate(inputs):
             held[:, i] += np.bincount(where, (x * x * spread).ravel(), len(held))
             flat[:, i] += 0.5 * np.bincount(where, (x * miss).ravel(), len(flat)) / held[:, i]
