@@ -25,7 +25,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 # Suffixes in one group; about 100 bytes each while a subtree is built.
-GROUP_SUFFIXES = 1_000_000
+GROUP_SUFFIXES = 250_000
 # Hash cells by which word prefixes are counted before they are grouped.
 CELLS = 1 << 20
 BLOCK_BYTES = 8 << 20
