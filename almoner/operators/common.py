@@ -100,3 +100,18 @@ def ntile_of_position(position: F.Column, n: F.Column, tiles: int) -> F.Column:
         .otherwise(r + ((position - big - 1) / F.greatest(q, F.lit(1))).cast("long") + 1)
         .cast("int")
     )
+
+
+def side_by_side(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key of either table with its other columns as structs ``old`` and ``new``.
+
+    A side without the key is NULL, and NULL keys match.  Both tables go through
+    one aggregation, so neither needs to fit anywhere nor to be joined.
+    """
+    rest = [c for c in new.columns if c not in keys]
+    row = F.struct(F.lit(True).alias("_present"), *rest)
+    empty = F.lit(None)
+    sides = old.select(*keys, row.alias("old"), empty.alias("new")).unionByName(
+        new.select(*keys, empty.alias("old"), row.alias("new"))
+    )
+    return sides.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))

@@ -203,3 +203,88 @@ def household_info(
         concat_present(F.col("member_postal"), F.col("org_postal")).alias("postal"),
         "source_code",
     )
+
+
+def monthly_partner_years(households: DataFrame, involvements: DataFrame, years: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """(household_id, target_fy) of households with a monthly partner when the fiscal year began.
+
+    An involvement counts from its start date on and until its end date, so the
+    flag is what was true then, not what is open today.
+    """
+    start = _year_start(F.col("target_fy"), cfg)
+    partners = involvements.where(F.col("invlv_cd") == cfg.monthly_partner_code).select("emplid", "start_dt", "end_dt")
+    valid = (F.col("start_dt") < start) & (F.col("end_dt").isNull() | (F.col("end_dt") >= start))
+    return (
+        partners.crossJoin(F.broadcast(years)).where(valid)
+        .join(households.select("emplid", "household_id"), "emplid")
+        .select("household_id", "target_fy").distinct()
+    )
+
+
+def _year_start(fy: Column, cfg: Config) -> Column:
+    """First day of a fiscal year."""
+    return F.make_date(fy if cfg.fy_start_month == 1 else fy - 1, F.lit(cfg.fy_start_month), F.lit(1))
+
+
+def household_year_features(
+    lines: DataFrame, anchor: DataFrame, households: DataFrame, involvements: DataFrame, cfg: Config = DEFAULT
+) -> DataFrame:
+    """What was true of each household when a past fiscal year began, and what it gave in that year.
+
+    One row per household and year from four before the anchor year to the last
+    full one, for households with an earlier gift.  The lines are reduced once to
+    one row per household and fiscal year; each target year adds up the rows
+    before it, so no feature can see the year that it is to predict.
+    """
+    pub, radio, inst = _program_flags(cfg)
+    amt = F.col("designation_amt")
+    sums = {
+        "_total": amt,
+        "_pub": _amount_when(pub),
+        "_radio": _amount_when(radio),
+        "_inst": _amount_when(inst),
+        "_level": F.when(F.year("gift_dt") >= cfg.level_min_year, amt),
+    }
+    # Per gift first, so that a gift with several splits counts once.
+    per_gift = lines.where(F.col("gift_dt").isNotNull()).groupBy("household_id", "session_no", "gift_no", "gift_dt").agg(
+        *[F.sum(c).alias(k) for k, c in sums.items()]
+    )
+    yearly = per_gift.groupBy("household_id", fiscal_year(F.col("gift_dt"), cfg.fy_start_month).alias("_fy")).agg(
+        F.count(F.lit(1)).alias("_gifts"), F.max("gift_dt").alias("_last"), *[F.sum(k).alias(k) for k in sums]
+    )
+    known = anchor.where(F.col("anchor_fy").isNotNull())
+    years = known.select(
+        F.explode(F.sequence(F.col("anchor_fy") - cfg.history_years, F.col("anchor_fy") - 1)).alias("target_fy")
+    )
+    t, fy = F.col("target_fy"), F.col("_fy")
+    before = lambda c: F.when(fy < t, F.col(c))
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)")
+    df = yearly.crossJoin(F.broadcast(years)).where(fy <= t).groupBy("household_id", "target_fy").agg(
+        F.sum(before("_gifts")).alias("gifts"),
+        F.count_if(fy < t).cast("int").alias("years_given"),
+        F.max(before("_last")).alias("_last"),
+        money(before("_total")).alias("amount"),
+        money(F.when(fy == t - 1, F.col("_total"))).alias("last_year_amount"),
+        *[F.sum(before(k)).alias(k) for k in ("_total", "_pub", "_radio", "_inst")],
+        F.max(before("_level")).alias("_best"),
+        F.bool_or(fy == t).alias("gave"),
+        money(F.when(fy == t, F.col("_total"))).alias("year_amount"),
+    ).where("years_given > 0")
+    partners = monthly_partner_years(households, involvements, years, cfg).select(
+        F.col("household_id").alias("_p_household"), F.col("target_fy").alias("_p_fy")
+    )
+    df = df.join(partners, (df["household_id"] == partners["_p_household"]) & (df["target_fy"] == partners["_p_fy"]), "left")
+    return df.select(
+        "household_id",
+        t.cast("int").alias("fiscal_year"),
+        "gifts",
+        "years_given",
+        F.datediff(_year_start(t, cfg), F.col("_last")).alias("days_since_last"),
+        "amount",
+        "last_year_amount",
+        donor_category(F.col("_total"), F.col("_pub"), F.col("_radio"), F.col("_inst")).alias("donor_category"),
+        giving_level(F.col("_best"), cfg).alias("giving_level"),
+        F.when(F.col("_p_fy").isNotNull(), "Yes").otherwise("No").alias("monthly_partner"),
+        "gave",
+        "year_amount",
+    )

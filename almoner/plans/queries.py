@@ -16,15 +16,18 @@ from almoner.operators import components as C
 from almoner.operators import gifts as G
 from almoner.operators import households as H
 from almoner.operators import lifecycle as L
+from almoner.operators import longitudinal as Lo
 from almoner.operators import persons as P
 from almoner.operators import propensity as Pr
 from almoner.operators import reports as R
 from almoner.plans import refresh as _refresh
+from almoner.plans.published_reports import publish_reports
 from almoner.plans.warehouse import Warehouse
-from almoner.session import fresh_folder
+from almoner.session import fresh_folder, standing_folder
 from almoner.streaming import first_gift_alerts as _first_gift_alerts
 from almoner.streaming import posted_totals as _posted_totals
 from almoner.sources import loader
+from almoner.sources.sinks import current_run
 from almoner.sources.validation import validate_sources as _validate
 
 
@@ -418,12 +421,66 @@ def household_sample_by_status(spark: SparkSession, location: str, cfg: Config =
     return R.household_sample_by_status(wh.lifecycle, wh.anchor)
 
 
+# --- households over the years ----------------------------------------------------------------------------
+
+
+def household_year_features(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """What was known of each household when each of the last full fiscal years began, and what it then gave."""
+    wh = _wh(spark, location, cfg)
+    return H.household_year_features(wh.lines, wh.anchor, wh.households, wh.src.crm_involvements, cfg)
+
+
+def lifecycle_restatements(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Statuses of closed fiscal years as known at their end against today's, after late-posted gifts."""
+    wh = _wh(spark, location, cfg)
+    src = wh.src
+    known = Lo.known_giving_years(wh.credited, src.gift_sessions, src.gift_designations, src.account_master, cfg)
+    return Lo.lifecycle_restatements(known, wh.anchor, cfg)
+
+
+def acquisition_source_value(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Total giving n years after the first gift, by the gift source that won the household."""
+    wh = _wh(spark, location, cfg)
+    return Lo.acquisition_source_value(wh.lines, wh.src.tx_data, wh.anchor, cfg)
+
+
+def program_crossover_by_fy(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Households moving between publication, radio and institute giving from one fiscal year to the next."""
+    return Lo.program_crossover_by_fy(H.program_mix_by_fy(_wh(spark, location, cfg).lines, cfg))
+
+
+def reactivation_by_cohort_and_staff(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Share of lapsed households won back during the year, by acquisition cohort and by gift officer."""
+    wh = _wh(spark, location, cfg)
+    return Lo.reactivation_by_cohort_and_staff(wh.history, wh.anchor, wh.assignments, cfg)
+
+
+def donor_survival(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """How long new households keep giving without a break, by acquisition source."""
+    wh = _wh(spark, location, cfg)
+    return Lo.donor_survival(wh.history, wh.anchor, Lo.household_source(wh.member_attributes))
+
+
+def giving_paths(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The lifecycle paths that households most often take."""
+    wh = _wh(spark, location, cfg)
+    return Lo.giving_paths(wh.history, wh.anchor)
+
+
 # --- refresh and streams ------------------------------------------------------------------------------
 
 
 def refresh_warehouse(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Rebuild the five tables into a new run folder under the shared work folder; one row per table."""
-    return _refresh.refresh_warehouse(spark, location, fresh_folder(spark, "warehouse"), cfg)
+    """Rebuild the five tables into a new run of the warehouse kept for these extracts; one row per table."""
+    return _refresh.refresh_warehouse(spark, location, standing_folder(spark, "warehouse", location, cfg), cfg)
+
+
+def refresh_reports(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Rebuild the standing reports from the last published refresh, making one first where there is none."""
+    target = standing_folder(spark, "warehouse", location, cfg)
+    if current_run(spark, target) is None:
+        _refresh.refresh_warehouse(spark, location, target, cfg)
+    return publish_reports(spark, target, cfg)
 
 
 def streaming_posted_daily_totals(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:

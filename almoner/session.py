@@ -8,6 +8,7 @@ as in a local test session, is a fresh local folder created and set.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,3 +49,9 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder."""
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def standing_folder(spark: SparkSession, purpose: str, *identity: object) -> str:
+    """The folder under the shared work folder that ``purpose`` always uses for the same ``identity``."""
+    digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+    return f"{shared_work_dir(spark)}/{purpose}-{digest}"
