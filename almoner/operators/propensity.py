@@ -1,4 +1,4 @@
-"""Propensity scores for retention and upgrade outreach, with Spark ML.
+"""Propensity scores for retention outreach, with Spark ML.
 
 Features are household aggregates built with DataFrame aggregations; the
 model is a distributed logistic regression.  Scores are cross-fitted: the
@@ -32,6 +32,7 @@ def cross_fitted_scores(
     """Add ``probability``: each fold scored by a model fitted on the other folds.
 
     Rows of ``df`` must carry non-NULL numeric ``features`` and a boolean ``label``.
+    A fold that has no other household to learn from scores one half.
     """
     shared_work_dir(df.sparkSession)
     # The features are read once per fold for fitting and once for scoring:
@@ -46,9 +47,12 @@ def cross_fitted_scores(
     )
     scored = None
     for k in range(folds):
-        model = pipeline.fit(data.where(F.col("_fold") != k))
-        part = model.transform(data.where(F.col("_fold") == k))
-        part = part.withColumn("probability", vector_to_array("probability")[1]).drop("_raw", "_x", "rawPrediction", "prediction")
+        others, part = data.where(F.col("_fold") != k), data.where(F.col("_fold") == k)
+        if others.isEmpty():
+            part = part.withColumn("probability", F.lit(0.5))
+        else:
+            part = pipeline.fit(others).transform(part).withColumn("probability", vector_to_array("probability")[1])
+            part = part.drop("_raw", "_x", "rawPrediction", "prediction")
         scored = part if scored is None else scored.unionByName(part)
     return scored.drop("_fold", "_y")
 
@@ -165,6 +169,7 @@ def retention_propensity(
     A-2 and earlier, plus person and involvement attributes.
     """
     a = F.broadcast(anchor.where(F.col("anchor_fy").isNotNull()).select((F.col("anchor_fy") - 2).alias("_last")))
+    # Without an anchor year the population, and so the result, is empty.
     population = history.crossJoin(a).where(F.col("fiscal_year") == F.col("_last")).select("household_id", "_last")
     following = history.select(F.col("household_id").alias("_h"), F.col("fiscal_year").alias("_fy"))
     labelled = population.join(
@@ -177,77 +182,3 @@ def retention_propensity(
     df = _with_attributes(df, attrs).fillna(0.0, subset=GIVING_FEATURES)
     scored = cross_fitted_scores(df, GIVING_FEATURES + ATTRIBUTE_FEATURES, "label", folds=folds)
     return scored.select("household_id", "probability", "label")
-
-
-def _level_rank(amount: Column, cfg: Config) -> Column:
-    return F.when(amount >= cfg.major_level, 2).when(amount >= cfg.mid_level, 1).otherwise(0)
-
-
-def upgrade_training_frame(lines: DataFrame, gifts: DataFrame, attrs: DataFrame, assigned: DataFrame, last: Column, cfg: Config) -> DataFrame:
-    """Households giving in FY ``last`` with features up to it and whether FY ``last`` + 1 reaches a higher level."""
-    fy_amount = lines.where(F.year("gift_dt") >= cfg.level_min_year).groupBy(
-        "household_id", fiscal_year(F.col("gift_dt"), cfg.fy_start_month).alias("fiscal_year")
-    ).agg(F.sum("designation_amt").alias("_fy_amt"))
-    t = fy_amount.crossJoin(F.broadcast(last)).withColumnRenamed("_target", "_last")
-    levels = t.groupBy("household_id", "_last").agg(
-        F.max(F.when(F.col("fiscal_year") <= F.col("_last"), _level_rank(F.col("_fy_amt"), cfg))).alias("current_rank"),
-        F.max(F.when(F.col("fiscal_year") == F.col("_last") + 1, _level_rank(F.col("_fy_amt"), cfg))).alias("_next_rank"),
-        F.max(F.when(F.col("fiscal_year") == F.col("_last"), 1).otherwise(0)).alias("_active"),
-        F.max(F.when(F.col("fiscal_year") == F.col("_last"), F.col("_fy_amt"))).alias("last_fy_amount"),
-    )
-    population = levels.where((F.col("_active") == 1) & (F.col("current_rank") < 2))
-    labelled = population.withColumn("label", F.coalesce(F.col("_next_rank") > F.col("current_rank"), F.lit(False)))
-    feats = giving_features(gifts.crossJoin(F.broadcast(last.withColumnRenamed("_target", "_last"))), F.col("_last"), cfg)
-    df = labelled.join(feats.drop("_last"), "household_id", "left")
-    staff = assigned.select(F.col("household_id").alias("_s_household")).distinct().withColumn("assigned_officer", F.lit(1.0))
-    df = df.join(staff, df["household_id"] == staff["_s_household"], "left").drop("_s_household")
-    df = df.withColumns(
-        {
-            "assigned_officer": F.coalesce(F.col("assigned_officer"), F.lit(0.0)),
-            "current_rank_f": F.col("current_rank").cast("double"),
-            "log_last_fy_amount": _money("last_fy_amount"),
-        }
-    )
-    return _with_attributes(df, attrs).fillna(0.0, subset=GIVING_FEATURES)
-
-
-UPGRADE_FEATURES = GIVING_FEATURES + ATTRIBUTE_FEATURES + ["assigned_officer", "current_rank_f", "log_last_fy_amount"]
-
-
-def upgrade_propensity(
-    lines: DataFrame,
-    gifts: DataFrame,
-    anchor: DataFrame,
-    attrs: DataFrame,
-    assigned: DataFrame,
-    cfg: Config = DEFAULT,
-) -> DataFrame:
-    """Chance that a General or Mid-level household giving last year reaches a higher level this year.
-
-    The model learns from the year before (features to FY A-2, outcome in
-    FY A-1) and scores households active in FY A-1 for the anchor year A,
-    with features up to FY A-1.
-    """
-    valid = anchor.where(F.col("anchor_fy").isNotNull())
-    train_last = valid.select((F.col("anchor_fy") - 2).alias("_target"))
-    score_last = valid.select((F.col("anchor_fy") - 1).alias("_target"))
-    train = upgrade_training_frame(lines, gifts, attrs, assigned, train_last, cfg)
-    current = upgrade_training_frame(lines, gifts, attrs, assigned, score_last, cfg)
-    assembler = VectorAssembler(inputCols=UPGRADE_FEATURES, outputCol="_raw")
-    pipeline = Pipeline(
-        stages=[
-            assembler,
-            StandardScaler(inputCol="_raw", outputCol="_x"),
-            LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=50, regParam=0.01),
-        ]
-    )
-    shared_work_dir(lines.sparkSession)
-    model = pipeline.fit(train.withColumn("_y", F.col("label").cast("double")).checkpoint())
-    scored = model.transform(current).withColumn("probability", vector_to_array("probability")[1])
-    names = F.when(F.col("current_rank") == 1, "Mid-level").otherwise("General")
-    return scored.select(
-        "household_id",
-        names.alias("current_level"),
-        F.col("last_fy_amount").cast("decimal(28,2)").alias("last_fy_amount"),
-        "probability",
-    )

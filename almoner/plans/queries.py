@@ -17,6 +17,7 @@ from almoner.operators import gifts as G
 from almoner.operators import households as H
 from almoner.operators import lifecycle as L
 from almoner.operators import longitudinal as Lo
+from almoner.operators import outlook as Ou
 from almoner.operators import persons as P
 from almoner.operators import propensity as Pr
 from almoner.operators import reports as R
@@ -523,7 +524,12 @@ def retention_propensity(spark: SparkSession, location: str, cfg: Config = DEFAU
 
 
 def upgrade_propensity(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Chance that a General or Mid-level household reaches a higher giving level this fiscal year."""
+    """Chance that a General or Mid-level household reaches a higher giving level in the coming fiscal year."""
     wh = _wh(spark, location, cfg)
-    gifts, attrs = _model_inputs(wh)
-    return Pr.upgrade_propensity(wh.lines, gifts, wh.anchor, attrs, wh.active_assignments, cfg)
+    return Ou.upgrade_propensity(wh.lines, wh.anchor, wh.households, wh.src.crm_involvements, cfg)
+
+
+def giving_forecast(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """What each household is expected to give in the coming fiscal year, with a back-test on the last full one."""
+    wh = _wh(spark, location, cfg)
+    return Ou.giving_forecast(wh.lines, wh.anchor, cfg)

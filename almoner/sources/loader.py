@@ -128,8 +128,12 @@ def _conform_column(raw_schema: T.StructType, name: str, field: T.StructField, t
     if not (isinstance(have, atomic) and isinstance(want, atomic)):
         raise SourceSchemaError(f"{table}.{name}: declared {want.simpleString()}, found {have.simpleString()}")
     converted = c.try_cast(want)
+    lost = converted.isNull()
+    if not isinstance(have, T.StringType):
+        # A number or time that comes back different was rounded or cut.
+        lost = lost | ~converted.try_cast(have).eqNullSafe(c)
     message = F.lit(f"{table}.{name}: a value does not fit {want.simpleString()}")
-    return F.when(c.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted)
+    return F.when(c.isNotNull() & lost, F.raise_error(message)).otherwise(converted)
 
 
 def conform_types(raw: DataFrame, name: str) -> DataFrame:
@@ -166,8 +170,33 @@ def load_sources(spark: SparkSession, location: str, tables: tuple[str, ...] = T
     )
 
 
+def _converted(spark: SparkSession, location: str, name: str) -> list[str]:
+    """Columns whose stored type is not the declared one, so that their values have to be checked."""
+    stored = spark.read.parquet(table_path(location, name)).schema
+    return [f.name for f in SCHEMAS[name].fields if f.name in stored.fieldNames() and stored[f.name].dataType != f.dataType]
+
+
+def _rows_read(columns: list[str]) -> Column:
+    """Number of rows, having read every value of ``columns``; none has more values than there are rows."""
+    rows = F.count(F.lit(1))
+    return F.greatest(rows, *[F.count(c) for c in columns]) if columns else rows
+
+
+def verify_types(spark: SparkSession, location: str) -> None:
+    """Read every value that needs converting, so that one that does not fit stops a job before it writes.
+
+    Files of the declared types are not read at all.
+    """
+    for name in TABLES:
+        if columns := _converted(spark, location, name):
+            read_raw(spark, location, name).agg(_rows_read(columns)).collect()
+
+
 def load_report(spark: SparkSession, location: str) -> DataFrame:
-    """Per table: rows read and the number of empty strings that became NULL."""
+    """Per table: rows read and the number of empty strings that became NULL.
+
+    A value of any column that does not fit its declared type is an error.
+    """
     parts = []
     for name in TABLES:
         schema = SCHEMAS[name]
@@ -178,7 +207,7 @@ def load_report(spark: SparkSession, location: str) -> DataFrame:
             per_row = per_row + e
         parts.append(
             raw.agg(
-                F.count(F.lit(1)).alias("row_count"),
+                _rows_read(_converted(spark, location, name)).alias("row_count"),
                 F.coalesce(F.sum(per_row.cast("bigint")), F.lit(0).cast("bigint")).alias("empty_to_null"),
             ).select(F.lit(name).alias("table_name"), "row_count", "empty_to_null")
         )

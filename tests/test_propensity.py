@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from almoner.operators import propensity as Pr
+from almoner.config import DEFAULT
+from almoner.operators import outlook as Ou
 from almoner.plans import queries as Q
 from almoner.plans.warehouse import Warehouse
 from almoner.sources import loader
@@ -35,29 +32,37 @@ def test_retention_labels_are_exact_and_scores_held_out(spark, sf001):
     assert auc(scores) >= 0.65
 
 
+def test_without_an_anchor_there_are_no_scores(spark, sf0001):
+    cfg = DEFAULT.with_as_of("1990-01-01")
+    assert Q.retention_propensity(spark, sf0001, cfg).collect() == []
+    assert Q.upgrade_propensity(spark, sf0001, cfg).collect() == []
+    assert Q.giving_forecast(spark, sf0001, cfg).collect() == []
+
+
 def test_upgrade_model_beats_chance_on_a_later_year(spark, sf001):
-    """Fit on one year's outcome, measure on the next year's households."""
+    """Seen from two years ago, the scores rank the households that did move up in the last full year."""
     wh = Warehouse(loader.load_sources(spark, sf001))
-    gifts, attrs = Q._model_inputs(wh)
-    a = wh.anchor.first()["anchor_fy"]
-
-    def frame(last: int):
-        target = spark.createDataFrame([(last,)], "_target int")
-        out = Pr.upgrade_training_frame(wh.lines, gifts, attrs, wh.active_assignments, target, wh.cfg)
-        return out.withColumn("_y", F.col("label").cast("double"))
-
-    train = frame(a - 4).unionByName(frame(a - 3))
-    test = frame(a - 2).cache()
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=Pr.UPGRADE_FEATURES, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_x"),
-            LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=50, regParam=0.01),
-        ]
-    ).fit(train)
-    scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
-    assert test.where("label").count() > 0
-    assert auc(scored) > 0.6
+    a = wh.anchor.first()
+    earlier = spark.createDataFrame([(a.anchor_date.replace(year=a.anchor_date.year - 2), a.anchor_fy - 2)], "anchor_date date, anchor_fy int")
+    targets = Ou.cutoffs(earlier, 1)
+    assert targets.first().target_fy == a.anchor_fy - 1
+    truth = Ou.upgrade_frame(wh.lines, targets, wh.households, wh.src.crm_involvements).select("household_id", "label")
+    scores = Ou.upgrade_propensity(wh.lines, earlier, wh.households, wh.src.crm_involvements).join(truth, "household_id")
+    assert truth.where("label").count() > 0 and auc(scores) > 0.6
     out = Q.upgrade_propensity(spark, sf001).collect()
     assert out and all(0.0 <= r.probability <= 1.0 for r in out)
-    assert {r.current_level for r in out} <= {"General", "Mid-level"}
+    assert {r.current_level for r in out} <= {"General", "Mid-level"} and {r.fiscal_year for r in out} == {a.anchor_fy + 1}
+
+
+def test_forecasts_use_nothing_after_their_cutoff(spark, sf001):
+    wh = Warehouse(loader.load_sources(spark, sf001))
+    a = wh.anchor.first()
+    lines = wh.lines.select("household_id", "gift_dt", "designation_amt")
+    cutoff = a.anchor_date.replace(year=a.anchor_date.year - 2)
+    past = lambda df: {r.household_id: r.forecast for r in df.collect() if r.fiscal_year == a.anchor_fy - 1}
+    whole = Ou.giving_forecast(lines, wh.anchor).cache()
+    cut = past(Ou.giving_forecast(lines.where(F.col("gift_dt") <= F.lit(cutoff)), wh.anchor))
+    assert past(whole).keys() == cut.keys() and all(abs(v - cut[h]) < 1e-6 for h, v in past(whole).items())
+    back = sorted((r for r in whole.collect() if r.fiscal_year == a.anchor_fy - 1), key=lambda r: -r.forecast)
+    assert float(sum(r.actual for r in back[: len(back) // 10])) > 0.5 * float(sum(r.actual for r in back))
+    assert all(r.actual is None and r.forecast >= 0 for r in whole.collect() if r.fiscal_year == a.anchor_fy + 1)

@@ -64,3 +64,22 @@ def test_widening_type_is_accepted(spark, tmp_path):
     df = spark.createDataFrame([("1", 7)], "zip string, territory_code bigint")
     df.write.parquet(str(tmp_path / "zip_territories.parquet"))
     assert loader.load_table(spark, str(tmp_path), "zip_territories").collect()[0].territory_code == 7
+
+
+@pytest.mark.parametrize("kind, value", [("string", "x7"), ("double", 7.9), ("bigint", 1 << 40), ("decimal(5,1)", "7.5")])
+def test_the_report_stops_at_a_value_that_does_not_fit(spark, sf0001, tmp_path, kind, value):
+    for name in TABLES:
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).limit(2)
+        if name == "zip_territories":
+            df = df.withColumn("territory_code", F.lit(value).cast(kind))
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(Exception, match="zip_territories.territory_code: a value does not fit int"):
+        loader.load_report(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception, match="does not fit int"):
+        loader.verify_types(spark, str(tmp_path))
+
+
+def test_whole_numbers_of_another_type_load(spark, tmp_path):
+    df = spark.createDataFrame([("1", 7.0), ("2", None)], "zip string, territory_code double")
+    df.write.parquet(str(tmp_path / "zip_territories.parquet"))
+    assert [r.territory_code for r in loader.load_table(spark, str(tmp_path), "zip_territories").collect()] == [7, None]
