@@ -21,6 +21,7 @@ from almoner.operators import outlook as Ou
 from almoner.operators import persons as P
 from almoner.operators import propensity as Pr
 from almoner.operators import reports as R
+from almoner.plans import appeal_overlap as _appeals
 from almoner.plans import refresh as _refresh
 from almoner.plans.published_reports import publish_reports
 from almoner.plans.warehouse import Warehouse
@@ -468,6 +469,20 @@ def giving_paths(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> D
     return Lo.giving_paths(wh.history, wh.anchor)
 
 
+def appeal_overlap(spark: SparkSession, location: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Households that answered both of two appeals, from summaries stored per fiscal year of the fact."""
+    base = fresh_folder(spark, "appeals")
+    fy = fiscal_year(F.col("gift_dt"), cfg.fy_start_month)
+    rows = _wh(spark, location, cfg).fact.select("household_id", "motivation_cd", fy.alias("fiscal_year"))
+    rows.write.partitionBy("fiscal_year").parquet(f"{base}/fact")
+    fact = spark.read.schema("household_id string, motivation_cd string, fiscal_year int").parquet(f"{base}/fact")
+    # The reporting window spans a handful of years.
+    years = sorted(r.fiscal_year for r in fact.select("fiscal_year").distinct().collect())
+    for year in years:
+        _appeals.store_appeal_year(fact.where(F.col("fiscal_year") == year), year, f"{base}/summaries")
+    return _appeals.appeal_overlap(spark, f"{base}/summaries", years)
+
+
 # --- refresh and streams ------------------------------------------------------------------------------
 
 
