@@ -11,6 +11,7 @@ leaves below its node.  Only nodes above a split are added up between groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,14 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 # Suffixes in one group; about 100 bytes each while a subtree is built.
-GROUP_SUFFIXES = 250_000
+GROUP_SUFFIXES = 500_000
 # Hash cells by which word prefixes are counted before they are grouped.
 CELLS = 1 << 20
-BLOCK_BYTES = 8 << 20
+# Finer cells for pairs of neighbouring words, in regions that are counted apart.
+PAIR_BITS = 24
+REGIONS = 256
+BLOCK_BYTES = 2 << 20
+FLUSH = 1 << 22
 BREAK = b"\xff"
 _TABLE = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10
@@ -84,26 +89,87 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word", "cell").agg(F.sum("n").alias("n"))
 
 
-def _suffixes(at: np.ndarray, cells: np.ndarray, rare: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of every suffix, -1 past its end, and the cell of each of its prefixes.
+def _mixed(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Cell of a prefix made longer by one word, of ``PAIR_BITS`` bits."""
+    mixed = (prefix.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
-    Words in a ``rare`` cell end a suffix, as no frequent phrase reaches across them.
-    """
-    at = np.where((at >= 0) & ~rare[cells[at]], at, -1)
+
+@dataclass(frozen=True)
+class Frequent:
+    """Word and pair cells that may hold something frequent; no frequent phrase reaches across others."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+
+    def word_cells(self, at: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of possibly frequent words as word numbers, -1 elsewhere, and their cells."""
+        at = np.where((at >= 0) & self.words[cells[at]], at, -1)
+        return at, np.where(at < 0, CELLS, cells[at])
+
+
+def _suffixes(at: np.ndarray, cells: np.ndarray, frequent: Frequent, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of every suffix, -1 past its end, and the cell of each of its prefixes."""
+    at, cell = frequent.word_cells(at, cells)
+    follows = np.append((at[:-1] >= 0) & (at[1:] >= 0) & frequent.pairs[_mixed(cell[:-1], cell[1:])], False)
     first = np.flatnonzero(at >= 0)
-    padded = np.append(at, np.full(depth, -1))
-    suffix = np.stack([padded[first + i] for i in range(depth)], 1)
-    for i in range(1, depth):
-        suffix[suffix[:, i - 1] < 0, i] = -1
-    prefix = np.empty_like(suffix)
-    prefix[:, 0] = cells[suffix[:, 0]]
+    at, cell, follows = (np.append(x, np.full(depth, end)) for x, end in ((at, -1), (cell, CELLS), (follows, False)))
+    suffix, prefix = np.empty((len(first), depth), np.int64), np.empty((len(first), depth), np.int64)
+    suffix[:, 0], prefix[:, 0], goes_on = at[first], cell[first], np.ones(len(first), bool)
     for i in range(1, depth):
-        word = np.where(suffix[:, i] < 0, CELLS, cells[suffix[:, i]])
-        mixed = (prefix[:, i - 1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-        prefix[:, i] = (mixed >> np.uint64(40)).astype(np.int64) % CELLS
+        goes_on &= follows[first + i - 1].astype(bool)
+        suffix[:, i] = np.where(goes_on, at[first + i], -1)
+        prefix[:, i] = _mixed(prefix[:, i - 1], np.where(goes_on, cell[first + i], CELLS)) % CELLS
     return suffix, prefix
 
 
+def frequent_pairs(texts: DataFrame, words: np.ndarray, min_count: int) -> np.ndarray:
+    """Which pair cells are met ``min_count`` times or more, given the possibly frequent ``words``.
+
+    Tasks send every cell that they met once with its count, packed by region; a
+    region's counts are added up as they stream in.
+    """
+    frequent = Frequent(words, np.ones(1, bool))
+    shared, size = texts.sparkSession.sparkContext.broadcast(frequent), (1 << PAIR_BITS) // REGIONS
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        cells, n = np.unique(np.concatenate(held), return_counts=True)
+        cut = np.searchsorted(cells, np.arange(REGIONS + 1) * size)
+        low, n = (cells % size).astype(np.uint16), n.astype(np.uint32)
+        spans = [(r, cut[r], cut[r + 1]) for r in range(REGIONS) if cut[r] < cut[r + 1]]
+        parts = [pa.array([x[lo:hi].tobytes() for _, lo, hi in spans], pa.binary()) for x in (low, n)]
+        return pa.RecordBatch.from_arrays([pa.array([r for r, _, _ in spans], pa.int32()), *parts], ["region", "cells", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
+        for lang, at, known in _blocks(batches):
+            at, cell = shared.value.word_cells(at, _word_cells(lang, known))
+            here = np.flatnonzero(at >= 0)
+            held.append(_mixed(cell[here], np.append(cell, CELLS)[here + 1]))
+            total += len(here)
+            if total >= FLUSH:
+                yield packed(held)
+                held, total = [], 0
+        if total:
+            yield packed(held)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for region, low, n in zip(*(c.to_pylist() for c in batch.columns)):
+                total = seen.setdefault(region, np.zeros(size, np.int64))
+                total[np.frombuffer(low, np.uint16)] += np.frombuffer(n, np.uint32)
+        for region, total in seen.items():
+            often = np.packbits(total >= min_count).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([region], pa.int32()), pa.array([often], pa.binary())], ["region", "often"])
+
+    pairs = np.zeros((REGIONS, size), bool)
+    counted = texts.mapInArrow(count, "region int, cells binary, n binary")
+    for region, often in counted.repartition("region").mapInArrow(add, "region int, often binary").collect():
+        pairs[region] = np.unpackbits(np.frombuffer(often, np.uint8))
+    return pairs.ravel()
+
+
 def _grouped(loads: np.ndarray, budget: int, first: int) -> np.ndarray:
     """Group number of each cell, neighbours together up to the budget; -1 where one cell exceeds it."""
     fits = np.where(loads > budget, 0, loads)
@@ -119,36 +185,40 @@ def _place(prefix: np.ndarray, levels: list[np.ndarray]) -> tuple[np.ndarray, np
     return group, level
 
 
-def prefix_groups(texts: DataFrame, words: DataFrame, depth: int, min_count: int, budget: int) -> list[np.ndarray]:
-    """Per prefix length the group of each hash cell, longer prefixes only where shorter ones are too large.
+def prefix_groups(
+    texts: DataFrame, words: DataFrame, depth: int, min_count: int, budget: int
+) -> tuple[Frequent, list[np.ndarray]]:
+    """Where frequent phrases can be, and per prefix length the group of each hash cell.
 
-    The counts sent here are one number per cell, whatever the corpus.  Words
-    below ``min_count`` are in no wanted phrase; their suffixes have no group (-2)
-    unless a frequent word shares their cell.
+    Longer prefixes have groups only where shorter ones are too large.  What is
+    sent here is one number or bit per cell, whatever the corpus.
     """
     spark = texts.sparkSession
-    frequent = words.where(F.col("n") >= min_count).groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    loads = np.zeros(CELLS, np.int64)
-    loads[frequent["cell"].astype(int)] = frequent["n"]
-    levels = [np.where(loads == 0, -2, _grouped(loads, budget, 0))]
+
+    def loads(counted: DataFrame) -> np.ndarray:
+        rows, out = counted.groupBy("cell").agg(F.sum("n").alias("n")).toPandas(), np.zeros(CELLS, np.int64)
+        out[rows["cell"].astype(int)] = rows["n"]
+        return out
+
+    by_word = loads(words.where(F.col("n") >= min_count))
+    frequent = Frequent(by_word > 0, frequent_pairs(texts, by_word > 0, min_count))
+    levels = [_grouped(by_word, budget, 0)]
     while len(levels) < depth and (levels[-1] == -1).any():
-        shared, i = spark.sparkContext.broadcast(levels), len(levels)
+        shared, i = spark.sparkContext.broadcast((frequent, levels)), len(levels)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(CELLS, np.int64)
             for lang, at, known in _blocks(batches):
-                _, prefix = _suffixes(at, _word_cells(lang, known), shared.value[0] == -2, i + 1)
-                total += np.bincount(prefix[_place(prefix, shared.value)[0] == -1, i], minlength=CELLS)
+                _, prefix = _suffixes(at, _word_cells(lang, known), shared.value[0], i + 1)
+                total += np.bincount(prefix[_place(prefix, shared.value[1])[0] == -1, i], minlength=CELLS)
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
 
-        counted = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        loads = np.zeros(CELLS, np.int64)
-        loads[counted["cell"].astype(int)] = counted["n"]
-        levels.append(_grouped(loads, budget, int(max(levels[-1].max(), 0)) + 1))
+        counted = loads(texts.mapInArrow(run, "cell long, n long"))
+        levels.append(_grouped(counted, budget, int(max(levels[-1].max(), 0)) + 1))
     # At full length a suffix is a single leaf, however often it occurs.
     levels[-1] = np.where(levels[-1] == -1, int(max(levels[-1].max(), 0)) + 1 + np.arange(CELLS) % 1024, levels[-1])
-    return levels
+    return frequent, levels
 
 
 def _joined(words: pa.Array, suffix: np.ndarray) -> pa.Array:
@@ -193,8 +263,9 @@ def phrase_counts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, at, known in _blocks(batches):
-            suffix, prefix = _suffixes(at, _word_cells(lang, known), shared.value[0] == -2, depth)
-            group, level = _place(prefix, shared.value)
+            frequent, levels = shared.value
+            suffix, prefix = _suffixes(at, _word_cells(lang, known), frequent, depth)
+            group, level = _place(prefix, levels)
             rows = pa.table([pa.array(group), pa.array(level), _joined(known, suffix).cast(pa.string())], ["group", "level", "suffix"])
             counted = rows.group_by(["group", "level", "suffix"]).aggregate([([], "count_all")]).combine_chunks()
             columns = [counted.column(c) for c in ("group", "level", "suffix", "count_all")]
