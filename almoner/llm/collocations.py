@@ -34,6 +34,8 @@ PAIR_BITS = 24
 REGIONS = 256
 BLOCK_BYTES = 2 << 20
 FLUSH = 1 << 22
+# Distinct suffixes that a task adds up before it sends them.
+HELD_SUFFIXES = 1_000_000
 BREAK = b"\xff"
 _TABLE = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10
@@ -112,7 +114,8 @@ def _suffixes(at: np.ndarray, cells: np.ndarray, frequent: Frequent, depth: int)
     """Word numbers of every suffix, -1 past its end, and the cell of each of its prefixes."""
     at, cell = frequent.word_cells(at, cells)
     follows = np.append((at[:-1] >= 0) & (at[1:] >= 0) & frequent.pairs[_mixed(cell[:-1], cell[1:])], False)
-    first = np.flatnonzero(at >= 0)
+    # Single words are counted already, so a suffix has two words or more.
+    first = np.flatnonzero(follows)
     at, cell, follows = (np.append(x, np.full(depth, end)) for x, end in ((at, -1), (cell, CELLS), (follows, False)))
     suffix, prefix = np.empty((len(first), depth), np.int64), np.empty((len(first), depth), np.int64)
     suffix[:, 0], prefix[:, 0], goes_on = at[first], cell[first], np.ones(len(first), bool)
@@ -209,8 +212,9 @@ def prefix_groups(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(CELLS, np.int64)
             for lang, at, known in _blocks(batches):
-                _, prefix = _suffixes(at, _word_cells(lang, known), shared.value[0], i + 1)
-                total += np.bincount(prefix[_place(prefix, shared.value[1])[0] == -1, i], minlength=CELLS)
+                suffix, prefix = _suffixes(at, _word_cells(lang, known), shared.value[0], i + 1)
+                # An ended suffix is a single leaf, so only longer ones fill a group.
+                total += np.bincount(prefix[(_place(prefix, shared.value[1])[0] == -1) & (suffix[:, i] >= 0), i], minlength=CELLS)
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
 
@@ -243,8 +247,9 @@ def _subtree(table: pa.Table, depth: int, min_count: int) -> pa.Table:
     order = np.lexsort([*ids.T[::-1], lang])
     ids, lang, level, n = ids[order], lang[order], level[order], n[order]
     new = np.append(True, lang[1:] != lang[:-1])
+    new[1:] |= ids[1:, 0] != ids[:-1, 0]
     out = []
-    for i in range(depth):
+    for i in range(1, depth):
         new[1:] |= ids[1:, i] != ids[:-1, i]
         starts = np.flatnonzero(new)
         totals = np.add.reduceat(n, starts)
@@ -261,20 +266,32 @@ def phrase_counts(
     """(lang, phrase, n) of every phrase of up to ``depth`` words that occurs ``min_count`` times or more."""
     shared = texts.sparkSession.sparkContext.broadcast(prefix_groups(texts, words, depth, min_count, budget))
 
+    by = ["lang", "group", "level", "suffix"]
+
+    def combined(held: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(held).group_by(by).aggregate([("n", "sum")]).rename_columns([*by, "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, levels = shared.value
+        held: list[pa.Table] = []
         for lang, at, known in _blocks(batches):
-            frequent, levels = shared.value
             suffix, prefix = _suffixes(at, _word_cells(lang, known), frequent, depth)
             group, level = _place(prefix, levels)
-            rows = pa.table([pa.array(group), pa.array(level), _joined(known, suffix).cast(pa.string())], ["group", "level", "suffix"])
-            counted = rows.group_by(["group", "level", "suffix"]).aggregate([([], "count_all")]).combine_chunks()
-            columns = [counted.column(c) for c in ("group", "level", "suffix", "count_all")]
-            named = pa.table([pa.array([lang] * len(counted), pa.string()), *columns], ["lang", "group", "level", "suffix", "n"])
-            yield from named.to_batches(1 << 16)
+            columns = [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(group), int))), pa.array(group), pa.array(level)]
+            rows = pa.table([*columns, _joined(known, suffix).cast(pa.string()), pa.array(np.ones(len(group), int))], [*by, "n"])
+            held.append(combined([rows]))
+            if sum(map(len, held)) >= HELD_SUFFIXES:
+                held = [combined(held)]
+                # What hardly repeats is sent on instead of being held.
+                if len(held[0]) >= HELD_SUFFIXES // 2:
+                    yield from held.pop().to_batches(1 << 16)
+        if held:
+            yield from combined(held).to_batches(1 << 16)
 
     suffixes = texts.mapInArrow(run, "lang string, `group` long, level long, suffix string, n long")
     counted = suffixes.groupBy("group").applyInArrow(lambda t: _subtree(t, depth, min_count), "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    longer = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return longer.unionByName(words.select("lang", F.col("word").alias("phrase"), "n")).where(F.col("n") >= min_count)
 
 
 def scored_phrases(counts: DataFrame, totals: DataFrame, percent: int = 100) -> DataFrame:
