@@ -68,9 +68,15 @@ def fact_rows(
     gifts = windowed_posted_gifts(credited, sessions, window, cfg)
     lines = designation_lines(gifts, splits.dropDuplicates(), accounts, cfg, strict=False)
     lines = lines.join(channel_rows(tx).dropDuplicates(), GIFT_KEY, "left")
+    # Matched on the whole first gift, so the lines of a household with very many
+    # gifts are spread by date and number and only few of them meet a row.
     f = firsts.withColumnRenamed("household_id", "_f_household")
-    lines = lines.join(f, lines["household_id"] == f["_f_household"], "left")
-    first = (F.col("gift_dt") == F.col("first_gift_dt")) & (F.col("gift_no") == F.col("first_gift_no"))
+    is_first = (
+        (lines["household_id"] == f["_f_household"])
+        & (lines["gift_dt"] == f["first_gift_dt"])
+        & (lines["gift_no"] == f["first_gift_no"])
+    )
+    lines = lines.join(f, is_first, "left")
     return lines.select(
         gift_id(F.col("session_no"), F.col("gift_no")).alias("gift_id"),
         "donor_id",
@@ -93,7 +99,7 @@ def fact_rows(
         "av_fasb_type",
         "station_group",
         "primary_station",
-        F.when(F.coalesce(first, F.lit(False)), "Yes").otherwise("No").alias("first_time_gift"),
+        F.when(F.col("_f_household").isNotNull(), "Yes").otherwise("No").alias("first_time_gift"),
         "session_no",
         "gift_no",
     )

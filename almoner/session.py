@@ -9,6 +9,7 @@ as in a local test session, is a fresh local folder created and set.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -37,9 +38,15 @@ def build_session(master: str | None = None, app_name: str = "almoner", conf: di
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new local one only when none is configured."""
+    """The session's checkpoint folder.
+
+    Where none is configured, a session on one machine gets a new local one; on a
+    cluster that is an error, since executors do not see each other's disks.
+    """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="almoner-work-")
         spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
