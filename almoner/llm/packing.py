@@ -90,7 +90,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) ->
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
         part, seen = TaskContext.get().partitionId(), np.zeros(length // UNIT + 1, np.int64)
         for whole in batches:
             for lo in range(0, whole.num_rows, 64):
