@@ -59,10 +59,11 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """(doc_id, at) of every line that repeats an earlier one; earlier is by doc_id, then place.
 
     Equal lines of any length count, and from ``min_chars`` characters on also
-    those within ``edits`` edits.  Blank lines hold nothing that could repeat.
+    those within ``edits`` edits.  Blank lines hold nothing that could repeat, and
+    white space around a line, such as the first half of a CRLF, is no part of it.
     """
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "at", F.trim("line").alias("line")).where("line != ''")
+    lines = lines.select("doc_id", "at", F.trim("line", F.lit(" \t\r\x0b\x0c")).alias("line")).where("line != ''")
     place = F.struct("doc_id", "at")
     # Occurrences meet their line again by digest, so its text moves only once.
     digest = F.unhex(F.md5("line"))
