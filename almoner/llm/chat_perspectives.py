@@ -19,7 +19,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     (equal when none are).  One row per turn keeps even an endless conversation
     spread over many tasks.  The system role is context, never a participant.
     A turn without a role is an unnamed user's, and never learned from.  Turns
-    without a conversation are left out; a null text is empty; repeated rows
+    without a conversation are left out, as are conversations in which nobody but
+    the system or an unnamed user speaks, since they have no perspective; a null text is empty; repeated rows
     stay repeated.
     """
     turns = turns.where("conv_id is not null").select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))

@@ -13,12 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.staging import staged
 
 REACH = 24
+# Shorter repeats are set phrases rather than copied passages, unless they are a whole text.
+MIN_PASSAGE = 120
 GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256).astype(np.uint16)
 
 
@@ -72,11 +74,23 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, start long, end long, digest binary")
 
 
-def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``text`` without repeated chunks, ``n_bytes`` and ``n_removed``.
+def _passages(chunks: str, min_bytes: int) -> Column:
+    """Neighbouring chunks of a sorted array as one, where they are ``min_bytes`` long or the whole text."""
+    all_chunks = F.col(chunks)
+    starts = F.filter(chunks, lambda c, i: (i == 0) | (F.get(all_chunks, i - 1)["end"] != c["start"]))["start"]
+    ends = F.filter(chunks, lambda c, i: F.coalesce(F.get(all_chunks, i + 1)["start"] != c["end"], F.lit(True)))["end"]
+    runs = F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), e.alias("end")))
+    whole = lambda r: (r["start"] == 0) & (r["end"] == F.octet_length("text"))
+    return F.filter(runs, lambda r: (r["end"] - r["start"] >= min_bytes) | whole(r))
 
-    The first occurrence (by doc_id, then place) of a chunk stays.  A short
-    text is one chunk, and the end of a text is one too.  Rows that repeat a doc_id count as one document; rows without
+
+def drop_repeated_chunks(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
+    """Per document: ``doc_id``, ``text`` without repeated passages, ``n_bytes`` and ``n_removed``.
+
+    A passage is a run of neighbouring chunks that each occur earlier (by doc_id,
+    then place), of ``min_passage`` bytes or more; a text that repeats from end to
+    end goes whatever its length.  A short text is one chunk, and the end of a text
+    is one too.  Rows that repeat a doc_id count as one document; rows without
     a doc_id are left as they are; a null text stays null with 0 bytes.
     """
     chunks = staged(_chunks(docs.where("doc_id is not null")), "chunks")
@@ -93,7 +107,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
         edges, lambda e, i: F.substring(data, (e + 1).cast("int"), (F.coalesce(F.get("gone", i)["start"], F.octet_length("text").cast("long")) - e).cast("int")).cast("string")
     )
     removed = F.aggregate("gone", F.lit(0).cast("long"), lambda a, g: a + g["end"] - g["start"])
-    return docs.select("doc_id", "text").join(gone, "doc_id", "left").select(
+    found = docs.select("doc_id", "text").join(gone, "doc_id", "left")
+    return found.withColumn("gone", _passages("gone", min_passage)).select(
         "doc_id",
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

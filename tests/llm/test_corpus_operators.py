@@ -185,3 +185,19 @@ def test_licence_texts_and_tags_are_found(spark):
     ]
     got = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: [x.family for x in r.licences] for r in got} == {1: ["MIT"], 2: ["MPL"], 3: ["MIT"], 4: ["GPL"], 5: ["MIT"], 6: []}
+
+
+def test_blank_lines_of_crlf_texts_stay(spark):
+    rows = [(1, "own 1\r\n\r\nAll rights reserved.\r\n\r\nend 1", "x"), (2, "own 2\r\n\r\nAll rights reserved.\n\r\nend 2", "x")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: "own 2\r\n\r\n\r\nend 2"}
+
+
+def test_set_phrases_stay_and_copied_passages_go(spark):
+    rng = np.random.default_rng(12)
+    prose = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(n))
+    passage, phrase = prose(80), prose(12)
+    rows = [(1, f"{prose(60)} {phrase} {prose(60)} {passage} {prose(30)}"), (2, f"{prose(60)} {phrase} {prose(60)}"), (3, f"{prose(60)} {passage} {prose(60)}")]
+    got = {r.doc_id: r for r in substring_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].n_removed for i in (1, 2)] == [0, 0] and got[2].text == rows[1][1]
+    assert 0.7 * len(passage) < got[3].n_removed <= len(passage) + 2
