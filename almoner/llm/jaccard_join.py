@@ -134,6 +134,23 @@ def _similar(common: Column, n: Column, m: Column, min_percent: int) -> Column:
     return (100 + min_percent) * common >= min_percent * (n + m)
 
 
+def _promising(mixed: DataFrame, min_percent: int) -> DataFrame:
+    """``mixed`` without members that share too few regions to link with any size found there.
+
+    Adds ``shared``, the number of regions in which a text has others to meet.  The
+    edited copies of a text that lie too far from all others mostly end here.
+    """
+    shared, region = F.count("*").over(Window.partitionBy("id")), Window.partitionBy("region")
+    possible = lambda m: _similar(F.col("shared") + F.greatest("n", m) * min_percent / 100, F.col("n"), F.col(m), min_percent)
+    ranged = mixed.withColumn("shared", shared).withColumns(
+        {
+            "low": F.greatest(F.min("n").over(region), F.col("n") * min_percent / 100),
+            "high": F.least(F.max("n").over(region), F.col("n") * 100 / min_percent),
+        }
+    )
+    return ranged.where(possible("low") | possible("high")).drop("low", "high").withColumn("shared", shared)
+
+
 def similar_pairs(signatures: DataFrame, words: int, min_percent: int) -> DataFrame:
     """Links (a, b) between different texts that join all texts which any chain of links joins."""
     texts = signatures.where("regions is not null").select("id", "text")
@@ -161,18 +178,21 @@ def similar_pairs(signatures: DataFrame, words: int, min_percent: int) -> DataFr
         .withColumns({"_lo": F.min("grp").over(w), "_hi": F.max("grp").over(w)}).where("_lo != _hi")
     )
     # The pivot has met all members, so it takes no further part.
-    mixed = staged(placed.where("id != pivot").select("region", "id", "n", "grp", "common"), "jaccard-mixed")
-    other = mixed.select("region", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "grp", "common")])
+    mixed = _promising(placed.where("id != pivot").select("region", "id", "n", "grp", "common"), min_percent)
+    mixed = staged(mixed, "jaccard-mixed")
+    other = mixed.select("region", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "grp", "common", "shared")])
     # Both share at most the lesser part of the pivot and the lesser part of what is outside it.
     within = F.least("common", "common_b") + F.least(F.col("n") - F.col("common"), F.col("n_b") - F.col("common_b"))
     reach = F.when(F.col("common").isNotNull() & F.col("common_b").isNotNull(), within).otherwise(F.least("n", "n_b"))
-    meets = (F.col("grp") < F.col("grp_b")) & _similar(reach, F.col("n"), F.col("n_b"), min_percent)
     # Beyond the replicated shingles of one of them, two sets share at most the rest of that one.
     rest = lambda n: F.ceil(F.col(n) * min_percent / 100) - 1
+    enough = lambda shared: _similar(shared + F.greatest(rest("n"), rest("n_b")), F.col("n"), F.col("n_b"), min_percent)
+    near = _similar(reach, F.col("n"), F.col("n_b"), min_percent)
+    meets = (F.col("grp") < F.col("grp_b")) & near & enough(F.least("shared", "shared_b"))
     rivals = (
         mixed.join(other, "region").where(meets)
         .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), "n", "n_b").agg(F.count("*").alias("shared"))
-        .where(_similar(F.col("shared") + F.greatest(rest("n"), rest("n_b")), F.col("n"), F.col("n_b"), min_percent))
+        .where(enough(F.col("shared")))
     )
     rivals = staged(rivals.select("a", "b", "n", "n_b"), "jaccard-rivals")
     more = _overlaps(rivals, texts, words).join(rivals, ["a", "b"]).where(_similar(F.col("common"), F.col("n"), F.col("n_b"), min_percent))
