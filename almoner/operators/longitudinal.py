@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from almoner.config import DEFAULT, Config
 from almoner.functions.fiscal import fiscal_label, fiscal_year
 from almoner.functions.parties import has_value
+from almoner.operators.common import merged
 from almoner.operators.gifts import GIFT_KEY, strict_split_gifts
 from almoner.operators.lifecycle import classify_lifecycle, target_years
 from almoner.operators.reports import LAPSED
@@ -44,7 +45,7 @@ def _anchor_year(anchor: DataFrame) -> DataFrame:
 
 def _same_household(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     """Join on the household id, where NULL matches NULL; ``right`` calls it ``_household``."""
-    return left.join(right, left["household_id"].eqNullSafe(right["_household"]), how).drop("_household")
+    return left.join(merged(right), left["household_id"].eqNullSafe(right["_household"]), how).drop("_household")
 
 
 def _keyed(df: DataFrame, *columns: str) -> DataFrame:
@@ -64,9 +65,9 @@ def known_giving_years(
     year can be replayed as it looked at its end without reading the gifts again.
     """
     gifts = credited.where(F.col("gift_dt") <= F.lit(cfg.as_of)).join(
-        strict_split_gifts(splits, accounts, cfg), GIFT_KEY, "left_semi"
+        merged(strict_split_gifts(splits, accounts, cfg)), GIFT_KEY, "left_semi"
     )
-    dated = gifts.join(sessions.select("session_no", "av_post_dt"), "session_no", "left")
+    dated = gifts.join(merged(sessions.select("session_no", "av_post_dt")), "session_no", "left")
     return dated.groupBy("household_id", fiscal_year(F.col("gift_dt"), cfg.fy_start_month).alias("fiscal_year")).agg(
         fiscal_year(F.min("av_post_dt"), cfg.fy_start_month).alias("known_fy")
     )
@@ -198,7 +199,7 @@ def acquisition_source(lines: DataFrame, tx: DataFrame, cfg: Config = DEFAULT) -
         F.explode("_first._sessions").alias("session_no"),
     )
     named = tx.where(has_value(F.col("gift_source"))).select(*GIFT_KEY, "gift_source")
-    return keys.join(named, GIFT_KEY, "left").groupBy("household_id", "cohort_fy").agg(
+    return keys.join(merged(named), GIFT_KEY, "left").groupBy("household_id", "cohort_fy").agg(
         F.min("gift_source").alias("gift_source")
     )
 
