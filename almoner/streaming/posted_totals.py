@@ -15,22 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT, Config
+from almoner.operators.common import merged
 from almoner.operators.gifts import eligible_gifts, posted_sessions
 from almoner.sources.loader import conform, table_path
 
 
-def table_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Compressed input of one micro-batch: its fixed cost is spread over many files.
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def table_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``location`` as a conformed file stream.
 
     A table stored as a folder of files is streamed file by file as files
     arrive in it; a table stored as a single file is streamed from its parent
-    folder, filtered to that file name.
+    folder, filtered to that file name.  A micro-batch takes files up to
+    ``BYTES_PER_TRIGGER``, or up to ``max_files_per_trigger`` where that is given.
     """
     path = table_path(location, name)
     static = spark.read.parquet(path)
     file_name = path.rsplit("/", 1)[-1]
     files = static.inputFiles()
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(static.schema).option(*limit)
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + file_name):
         raw = reader.option("pathGlobFilter", file_name).parquet(location)
     else:
@@ -40,7 +47,7 @@ def table_stream(spark: SparkSession, location: str, name: str, max_files_per_tr
 
 def posted_daily_totals(gifts: DataFrame, sessions: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Eligible posted gifts and their amount per post date (works on a stream or a table)."""
-    posted = eligible_gifts(gifts, cfg).join(posted_sessions(sessions, cfg), "session_no", "inner")
+    posted = eligible_gifts(gifts, cfg).join(merged(posted_sessions(sessions, cfg)), "session_no", "inner")
     return posted.groupBy("av_post_dt").agg(
         F.count(F.lit(1)).alias("gifts"), F.sum("gift_amt").cast("decimal(28,2)").alias("amount")
     )

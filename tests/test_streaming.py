@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from almoner.sources import loader
 from almoner.streaming.posted_totals import posted_daily_totals, run_posted_daily_totals
+from builders import gift, session, table
 from compare import rows_of
 
 
@@ -28,3 +29,13 @@ def test_two_arrivals_with_a_restart_equal_the_batch_totals(spark, sf001, tmp_pa
     want = posted_daily_totals(loader.load_table(spark, sf001, "gift_details"), sessions)
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in want.collect())
     assert rows_of(tuple(r) for r in again.collect()) == rows_of(tuple(r) for r in want.collect())
+
+
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    gifts = table(spark, "gift_details", [gift(1, n, "2026-08-01", 10) for n in range(12)])
+    gifts.repartition(6).write.parquet(str(tmp_path / "landing" / "gift_details.parquet"))
+    sessions = table(spark, "gift_sessions", [session(1, "2026-08-02")])
+    got = run_posted_daily_totals(spark, str(tmp_path / "landing"), sessions, str(tmp_path / "checkpoint"), str(tmp_path / "totals"))
+    assert [(r.gifts, r.amount) for r in got.collect()] == [(12, 120)]
+    commits = [f.name for f in (tmp_path / "checkpoint" / "commits").iterdir() if f.name.isdigit()]
+    assert len(commits) == 1
