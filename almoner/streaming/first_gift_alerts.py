@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.config import DEFAULT, Config
-from almoner.operators.common import bounded_broadcast
+from almoner.operators.common import bounded_broadcast, merged
 from almoner.operators.gifts import GIFT_KEY, credited_gifts, first_gifts, household_gift_lines
 from almoner.sources.schemas import SCHEMAS
 from almoner.streaming.posted_totals import table_stream
@@ -103,10 +103,10 @@ def gift_first_lines(
 
 def fold(prev_gifts: DataFrame, touched: DataFrame, recomputed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The gift table with the touched gifts replaced, and the households to recompute."""
-    kept = prev_gifts.join(touched, GIFT_KEY, "left_anti")
+    kept = prev_gifts.join(merged(touched), GIFT_KEY, "left_anti")
     gifts = kept.unionByName(recomputed.select(*prev_gifts.columns))
     affected = (
-        prev_gifts.join(touched, GIFT_KEY, "left_semi")
+        prev_gifts.join(merged(touched), GIFT_KEY, "left_semi")
         .select("household_id")
         .unionByName(recomputed.select("household_id"))
         .distinct()
@@ -117,7 +117,7 @@ def fold(prev_gifts: DataFrame, touched: DataFrame, recomputed: DataFrame) -> tu
 def by_household(df: DataFrame, households: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on ``household_id``, null-safe: a NULL household is a group of its own."""
     keys = households.select(F.col("household_id").alias("_k"))
-    return df.join(keys, df["household_id"].eqNullSafe(keys["_k"]), how)
+    return df.join(merged(keys), df["household_id"].eqNullSafe(keys["_k"]), how)
 
 
 def refold_firsts(prev_firsts: DataFrame, gifts: DataFrame, affected: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def changes(prev_firsts: DataFrame, firsts: DataFrame, affected: DataFrame, batc
         F.lit(True).alias("_had"),
     )
     new = by_household(firsts, affected, "left_semi").withColumn("_has", F.lit(True))
-    j = new.join(old, new["household_id"].eqNullSafe(old["_old_household"]), "full")
+    j = new.join(merged(old), new["household_id"].eqNullSafe(old["_old_household"]), "full")
     had, has = F.col("_had").isNotNull(), F.col("_has").isNotNull()
     same = F.col("first_gift_dt").eqNullSafe(F.col("previous_gift_dt")) & F.col("first_gift_no").eqNullSafe(
         F.col("previous_gift_no")
@@ -248,7 +248,7 @@ def run_first_gift_alerts(
     checkpoint: str,
     state: str,
     cfg: Config = DEFAULT,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> FirstGiftState:
     """Process every gift, credit and split file available now under ``location``.
 
