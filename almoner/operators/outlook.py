@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT, Config
 from almoner.functions.fiscal import fiscal_year
+from almoner.operators.common import merged
 from almoner.session import shared_work_dir
 
 MONEY = "decimal(28,2)"
@@ -145,10 +146,10 @@ def upgrade_frame(
     valid = (F.col("start_dt") <= F.col("cutoff")) & (F.col("end_dt").isNull() | (F.col("end_dt") > F.col("cutoff")))
     partners = (
         involvements.where(F.col("invlv_cd") == cfg.monthly_partner_code)
-        .crossJoin(F.broadcast(targets)).where(valid).join(households, "emplid")
+        .crossJoin(F.broadcast(targets)).where(valid).join(merged(households), "emplid")
         .select(F.col("household_id").alias("_p"), F.col("target_fy").alias("_p_fy")).distinct()
     )
-    df = df.join(partners, (df["household_id"] == partners["_p"]) & (df["target_fy"] == partners["_p_fy"]), "left")
+    df = df.join(merged(partners), (df["household_id"] == partners["_p"]) & (df["target_fy"] == partners["_p_fy"]), "left")
     rank = _rank(F.col("best_fy_amount"), cfg)
     log = lambda c: F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)).cast("double"), F.lit(0.0)))
     return df.select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from almoner.config import DEFAULT, Config
 from almoner.functions.fiscal import fiscal_year
+from almoner.operators.common import merged
 from almoner.operators.gifts import GIFT_KEY, strict_split_gifts
 from almoner.session import shared_work_dir
 
@@ -70,7 +71,7 @@ def household_attributes(households: DataFrame, people: DataFrame, involvements:
         F.bool_or(F.col("invlv_cd") == cfg.autogiver_code).alias("_agd"),
         F.count(F.lit(1)).alias("_open_involvements"),
     )
-    df = households.join(people, "emplid", "left").join(flags, "emplid", "left")
+    df = households.join(merged(people), "emplid", "left").join(merged(flags), "emplid", "left")
     return df.groupBy("household_id").agg(
         F.count(F.lit(1)).alias("members"),
         F.avg("_age").alias("mean_age"),
@@ -86,7 +87,7 @@ ATTRIBUTE_FEATURES = ["members", "age_known", "mean_age_filled", "any_deceased",
 
 def _with_attributes(df: DataFrame, attrs: DataFrame) -> DataFrame:
     a = attrs.withColumnRenamed("household_id", "_a_household")
-    out = df.join(a, df["household_id"] == a["_a_household"], "left").drop("_a_household")
+    out = df.join(merged(a), df["household_id"] == a["_a_household"], "left").drop("_a_household")
     return out.withColumns(
         {
             "members": F.coalesce(F.col("members"), F.lit(0)).cast("double"),
@@ -152,7 +153,7 @@ GIVING_FEATURES = [
 def history_gifts(credited: DataFrame, splits: DataFrame, accounts: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Strictly eligible credited gifts up to ``as_of``, one row per gift, with their fiscal year."""
     gifts = credited.where(F.col("gift_dt") <= F.lit(cfg.as_of)).join(
-        strict_split_gifts(splits, accounts, cfg), GIFT_KEY, "left_semi"
+        merged(strict_split_gifts(splits, accounts, cfg)), GIFT_KEY, "left_semi"
     )
     return gifts.select(
         "household_id", "gift_dt", "gift_amt", fiscal_year(F.col("gift_dt"), cfg.fy_start_month).alias("fiscal_year")
@@ -173,12 +174,12 @@ def retention_propensity(
     population = history.crossJoin(a).where(F.col("fiscal_year") == F.col("_last")).select("household_id", "_last")
     following = history.select(F.col("household_id").alias("_h"), F.col("fiscal_year").alias("_fy"))
     labelled = population.join(
-        following,
+        merged(following),
         population["household_id"].eqNullSafe(following["_h"]) & (following["_fy"] == population["_last"] + 1),
         "left",
     ).select("household_id", "_last", F.col("_fy").isNotNull().alias("label"))
     feats = giving_features(gifts.crossJoin(a), F.col("_last"), cfg).drop("_last")
-    df = labelled.join(feats, "household_id", "left").drop("_last")
+    df = labelled.join(merged(feats), "household_id", "left").drop("_last")
     df = _with_attributes(df, attrs).fillna(0.0, subset=GIVING_FEATURES)
     scored = cross_fitted_scores(df, GIVING_FEATURES + ATTRIBUTE_FEATURES, "label", folds=folds)
     return scored.select("household_id", "probability", "label")
