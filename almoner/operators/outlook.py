@@ -56,6 +56,9 @@ def giving_at_cutoff(lines: DataFrame, targets: DataFrame, cfg: Config = DEFAULT
     daily = lines.where(F.col("gift_dt").isNotNull()).groupBy("household_id", "gift_dt").agg(
         F.sum("designation_amt").alias("_amt")
     )
+    # A household has few days with gifts. Brought together here, they are not
+    # shuffled again once they are repeated per target year.
+    daily = daily.repartition("household_id")
     seen = F.col("gift_dt") <= F.col("cutoff")
     ago = F.floor(F.months_between("cutoff", "gift_dt") / 12)
     recent = {f"year_{i}": F.sum(F.when(seen & (ago == i), F.col("_amt"))) for i in range(3)}

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from almoner.operators import outlook as Ou
 from almoner.operators import reports as R
 from almoner.plans import queries as Q
 from almoner.plans.warehouse import Warehouse
@@ -81,3 +82,9 @@ def test_tables_that_grow_are_never_broadcast(spark):
     for name, df in reports.items():
         hashed = [line for line in plan(df, "simple").splitlines() if "BroadcastHashJoin" in line]
         assert all("[designation#" in line for line in hashed), (name, hashed)
+
+
+def test_giving_repeated_per_target_year_is_not_shuffled(spark):
+    wh = Warehouse(sources(spark, gift_details=[gift(1, 1, "2026-08-01", 50)]))
+    text = plan(Ou.giving_at_cutoff(wh.lines, Ou.cutoffs(wh.anchor, 1, -1)), "simple")
+    assert not [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "target_fy" in line]
