@@ -7,6 +7,7 @@ checked against the exact answer within their stated error.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import defaultdict
@@ -122,6 +123,22 @@ def test_approx_distinct_households_within_error(spark, folder):
             assert abs(est - exact) <= max(1, 0.05 * exact), (fy, est, exact)
 
 
+def test_approx_distinct_households_stay_few_columns_in_the_plan(spark):
+    day = datetime.date(2026, 1, 5)
+    rows = [(day, f"H{i % 700}", f"D{i % 900}") for i in range(1800)] + [(day, None, ""), (None, None, None)]
+    fact = spark.createDataFrame(rows, "gift_dt date, household_id string, donor_id string")
+    counts = R.approx_distinct_households_by_fy(fact)
+    got = {r["fiscal_year"]: (r["households"], r["donors"]) for r in counts.collect()}
+    assert got[None] == (0, 0)
+    assert abs(got[2026][0] - 700) <= 7 and abs(got[2026][1] - 901) <= 9
+
+    def widest(node):
+        children = node.children()
+        return max([node.output().size(), *[widest(children.apply(i)) for i in range(children.size())]])
+
+    assert widest(counts._jdf.queryExecution().sparkPlan()) < 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_approx_gift_amount_quantiles_within_rank_error(spark, folder):
     wh = _wh(spark, folder)
