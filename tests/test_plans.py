@@ -88,3 +88,11 @@ def test_giving_repeated_per_target_year_is_not_shuffled(spark):
     wh = Warehouse(sources(spark, gift_details=[gift(1, 1, "2026-08-01", 50)]))
     text = plan(Ou.giving_at_cutoff(wh.lines, Ou.cutoffs(wh.anchor, 1, -1)), "simple")
     assert not [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "target_fy" in line]
+
+
+def test_gifts_before_the_window_are_dropped_before_any_shuffle(spark):
+    wh = Warehouse(sources(spark, gift_details=[gift(1, 1, "2026-08-01", 50)]))
+    lines = plan(wh.fact, "simple").splitlines()
+    at = next(i for i, line in enumerate(lines) if "BroadcastNestedLoopJoin" in line)
+    below = lines[at + 1 : next(i for i in range(at, len(lines)) if "Scan" in lines[i])]
+    assert not [line for line in below if "Exchange" in line], below
