@@ -7,10 +7,12 @@ import io
 
 import pytest
 
+from almoner.operators import gifts as G
 from almoner.operators import outlook as Ou
 from almoner.operators import reports as R
 from almoner.plans import queries as Q
 from almoner.plans.warehouse import Warehouse
+from almoner.sources.loader import load_sources
 from builders import account, credit, gift, person, session, sources, split
 
 BUILDS = [
@@ -96,3 +98,13 @@ def test_gifts_before_the_window_are_dropped_before_any_shuffle(spark):
     at = next(i for i, line in enumerate(lines) if "BroadcastNestedLoopJoin" in line)
     below = lines[at + 1 : next(i for i in range(at, len(lines)) if "Scan" in lines[i])]
     assert not [line for line in below if "Exchange" in line], below
+
+
+def test_households_are_looked_up_once_per_party_for_first_gifts(spark, sf0001):
+    wh = Warehouse(load_sources(spark, sf0001))
+    want = sorted(map(str, G.first_gifts(wh.lines).collect()))
+    assert want and sorted(map(str, wh.firsts.collect())) == want
+    lines = plan(Warehouse(wh.src).firsts, "simple").splitlines()
+    lookup = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "_salt#" in line)
+    # The first gifts have been picked when the lookup deals them out by person.
+    assert "_first#" in lines[lookup + 1], lines[lookup + 1]
