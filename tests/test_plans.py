@@ -8,6 +8,7 @@ import io
 import pytest
 
 from almoner.operators import gifts as G
+from almoner.operators import households as H
 from almoner.operators import outlook as Ou
 from almoner.operators import reports as R
 from almoner.plans import queries as Q
@@ -108,3 +109,10 @@ def test_households_are_looked_up_once_per_party_for_first_gifts(spark, sf0001):
     lookup = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "_salt#" in line)
     # The first gifts have been picked when the lookup deals them out by person.
     assert "_first#" in lines[lookup + 1], lines[lookup + 1]
+
+
+def test_features_of_past_years_are_added_up_without_another_shuffle(spark):
+    wh = Warehouse(sources(spark, gift_details=[gift(1, 1, "2026-08-01", 50)]))
+    text = plan(H.household_year_features(wh.lines, wh.anchor, wh.households, wh.src.crm_involvements), "simple")
+    by_year = [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "target_fy" in line]
+    assert not by_year, by_year
