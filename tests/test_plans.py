@@ -6,11 +6,13 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.operators import gifts as G
 from almoner.operators import households as H
 from almoner.operators import outlook as Ou
 from almoner.operators import reports as R
+from almoner.operators.common import likely_in
 from almoner.plans import queries as Q
 from almoner.plans.warehouse import Warehouse
 from almoner.sources.loader import load_sources
@@ -116,3 +118,28 @@ def test_features_of_past_years_are_added_up_without_another_shuffle(spark):
     text = plan(H.household_year_features(wh.lines, wh.anchor, wh.households, wh.src.crm_involvements), "simple")
     by_year = [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "target_fy" in line]
     assert not by_year, by_year
+
+
+def dealt_by_gift(text: str) -> list[str]:
+    return [line for line in text.splitlines() if "Exchange hashpartitioning(session_no#" in line and "gift_no#" in line]
+
+
+@pytest.mark.parametrize("table", ["history", "info"])
+def test_credits_do_not_return_to_their_gifts_with_a_household(spark, sf0001, table):
+    # Gifts, credits and splits; the household is added when they have met.
+    dealt = dealt_by_gift(plan(getattr(Warehouse(load_sources(spark, sf0001)), table), "simple"))
+    assert len(dealt) == 3, dealt
+
+
+def test_rows_of_members_pass_and_most_others_do_not(spark):
+    rows = spark.range(100_000).select((F.col("id") * 7_919 - 1_000_000).alias("session_no"), "id")
+    members = rows.where("id % 50 = 0").select("session_no")
+    kept = {r.id for r in likely_in(rows, "session_no", members).collect()}
+    assert set(range(0, 100_000, 50)) <= kept and len(kept) < 2_100
+    assert likely_in(rows, "session_no", members.limit(0)).isEmpty()
+
+
+def test_appeals_deal_out_sums_and_not_each_gift(spark, sf0001):
+    text = plan(Q.appeal_performance(spark, sf0001), "simple")
+    by_gift = [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "gift_id#" in line]
+    assert not by_gift, by_gift
