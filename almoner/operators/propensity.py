@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from almoner.config import DEFAULT, Config
 from almoner.functions.fiscal import fiscal_year
 from almoner.operators.common import merged
-from almoner.operators.gifts import GIFT_KEY, strict_split_gifts
 from almoner.session import shared_work_dir
 
 
@@ -101,19 +100,27 @@ def _with_attributes(df: DataFrame, attrs: DataFrame) -> DataFrame:
     )
 
 
-def giving_features(gifts: DataFrame, last_fy: Column, cfg: Config = DEFAULT) -> DataFrame:
-    """Per household, from its gifts up to fiscal year ``last_fy`` only.
+def giving_features(gifts: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Households that gave in fiscal year ``_last``, whether they gave in the next, and their features.
 
     ``gifts`` has household_id, gift_dt, fiscal_year, gift_amt and a broadcast
-    ``_last`` column holding the last fiscal year that features may see.
+    ``_last`` column holding the last fiscal year that features may see.  Of the
+    year after it only ``label`` is taken, in the same pass over the gifts.
     """
-    seen = gifts.where(F.col("fiscal_year") <= last_fy)
-    per_year = seen.groupBy("household_id", "fiscal_year", "_last").agg(
+    per_year = gifts.where(F.col("fiscal_year") <= F.col("_last") + 1).groupBy("household_id", "fiscal_year", "_last").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("gift_amt").alias("_amt"), F.max("gift_dt").alias("_latest")
     )
+    following = F.col("fiscal_year") > F.col("_last")
+    # The columns of the year after are NULL from here on, and every feature skips them.
+    per_year = per_year.select(
+        "household_id", "_last", following.alias("_following"),
+        *[F.when(~following, F.col(c)).alias(c) for c in ("fiscal_year", "_n", "_amt", "_latest")],
+    )
     ago = F.col("_last") - F.col("fiscal_year")
-    return per_year.groupBy("household_id", "_last").agg(
-        F.count(F.lit(1)).cast("double").alias("years_given"),
+    households = per_year.groupBy("household_id", "_last").agg(
+        F.bool_or(ago == 0).alias("_gave"),
+        F.bool_or("_following").alias("label"),
+        F.count("fiscal_year").cast("double").alias("years_given"),
         (F.col("_last") - F.min("fiscal_year")).cast("double").alias("tenure_years"),
         F.max((ago == 1).cast("int")).cast("double").alias("gave_1_before"),
         F.max((ago == 2).cast("int")).cast("double").alias("gave_2_before"),
@@ -132,6 +139,7 @@ def giving_features(gifts: DataFrame, last_fy: Column, cfg: Config = DEFAULT) ->
         .cast("double")
         .alias("days_since_last_gift"),
     )
+    return households.where("_gave").drop("_gave", "_last")
 
 
 GIVING_FEATURES = [
@@ -150,36 +158,23 @@ GIVING_FEATURES = [
 ]
 
 
-def history_gifts(credited: DataFrame, splits: DataFrame, accounts: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Strictly eligible credited gifts up to ``as_of``, one row per gift, with their fiscal year."""
-    gifts = credited.where(F.col("gift_dt") <= F.lit(cfg.as_of)).join(
-        merged(strict_split_gifts(splits, accounts, cfg)), GIFT_KEY, "left_semi"
-    )
-    return gifts.select(
-        "household_id", "gift_dt", "gift_amt", fiscal_year(F.col("gift_dt"), cfg.fy_start_month).alias("fiscal_year")
-    )
-
-
 def retention_propensity(
-    gifts: DataFrame, history: DataFrame, anchor: DataFrame, attrs: DataFrame, cfg: Config = DEFAULT, folds: int = 5
+    gifts: DataFrame, anchor: DataFrame, attrs: DataFrame, cfg: Config = DEFAULT, folds: int = 5
 ) -> DataFrame:
     """Score last-but-one year's donors on giving again in the year after.
 
-    The population is the households with history in FY A-2 (A the anchor
-    year); the label is history in FY A-1.  Features see only gifts of FY
+    ``gifts`` are strictly eligible gifts with their household.  The population is
+    the households with one in FY A-2 (A the anchor year); the label is one in FY
+    A-1.  Features see only gifts of FY
     A-2 and earlier, plus person and involvement attributes.
     """
     a = F.broadcast(anchor.where(F.col("anchor_fy").isNotNull()).select((F.col("anchor_fy") - 2).alias("_last")))
     # Without an anchor year the population, and so the result, is empty.
-    population = history.crossJoin(a).where(F.col("fiscal_year") == F.col("_last")).select("household_id", "_last")
-    following = history.select(F.col("household_id").alias("_h"), F.col("fiscal_year").alias("_fy"))
-    labelled = population.join(
-        merged(following),
-        population["household_id"].eqNullSafe(following["_h"]) & (following["_fy"] == population["_last"] + 1),
-        "left",
-    ).select("household_id", "_last", F.col("_fy").isNotNull().alias("label"))
-    feats = giving_features(gifts.crossJoin(a), F.col("_last"), cfg).drop("_last")
-    df = labelled.join(merged(feats), "household_id", "left").drop("_last")
+    dated = gifts.withColumn("fiscal_year", fiscal_year(F.col("gift_dt"), cfg.fy_start_month))
+    df = giving_features(dated.crossJoin(a), cfg)
+    # Gifts without a household are one row, but not the giving of one household.
+    known = F.col("household_id").isNotNull()
+    df = df.withColumns({c: F.when(known, F.col(c)) for c in GIVING_FEATURES})
     df = _with_attributes(df, attrs).fillna(0.0, subset=GIVING_FEATURES)
     scored = cross_fitted_scores(df, GIVING_FEATURES + ATTRIBUTE_FEATURES, "label", folds=folds)
     return scored.select("household_id", "probability", "label")

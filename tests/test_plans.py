@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from almoner.operators import gifts as G
 from almoner.operators import households as H
 from almoner.operators import outlook as Ou
+from almoner.operators import propensity as Pr
 from almoner.operators import reports as R
 from almoner.operators.common import likely_in
 from almoner.plans import queries as Q
@@ -143,3 +144,11 @@ def test_appeals_deal_out_sums_and_not_each_gift(spark, sf0001):
     text = plan(Q.appeal_performance(spark, sf0001), "simple")
     by_gift = [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "gift_id#" in line]
     assert not by_gift, by_gift
+
+
+def test_retention_reads_the_credits_once(spark, sf0001, monkeypatch):
+    frames = []
+    monkeypatch.setattr(Pr, "cross_fitted_scores", lambda df, *a, **k: frames.append(df) or df.withColumn("probability", F.lit(0.5)))
+    Q.retention_propensity(spark, sf0001)
+    scans = [line for line in plan(frames[0], "simple").splitlines() if "FileScan" in line and "gift_recognition" in line]
+    assert len(scans) == 1, scans
