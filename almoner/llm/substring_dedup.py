@@ -13,14 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.llm.staging import staged
-
 REACH = 24
 # Shorter repeats are set phrases rather than copied passages, unless they are a whole text.
 MIN_PASSAGE = 120
+SEEN_CHUNKS = 1 << 17
 GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256).astype(np.uint16)
 
 
@@ -58,15 +57,28 @@ def chunk_ends(data: bytes) -> list[int]:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
+    """The chunks of every text; one that its task has met at an earlier place has no digest.
+
+    So of a passage that very many texts hold, few chunks have to meet.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
         for whole in batches:
             for lo in range(0, whole.num_rows, 64):
                 part, rows = whole.slice(lo, 64), []
                 for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                     data, start = (text or "").encode("utf-8", "replace"), 0
                     for end in chunk_ends(data):
-                        rows.append((doc, start, end, xxhash.xxh3_128_digest(data[start:end])))
+                        digest, place = xxhash.xxh3_128_digest(data[start:end]), (doc, start)
+                        if seen.setdefault(digest, place) < place:
+                            digest = None
+                        else:
+                            seen[digest] = place
+                        rows.append((doc, start, end, digest))
                         start = end
+                if len(seen) > SEEN_CHUNKS:
+                    seen.clear()
                 cols = list(zip(*rows)) or [(), (), (), ()]
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, types)], ["doc_id", "start", "end", "digest"])
@@ -93,11 +105,13 @@ def drop_repeated_chunks(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> Dat
     is one too.  Rows that repeat a doc_id count as one document; rows without
     a doc_id are left as they are; a null text stays null with 0 bytes.
     """
-    chunks = staged(_chunks(docs.where("doc_id is not null")), "chunks")
     place = F.struct("doc_id", "start")
-    repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # Chunks without a digest are settled, so they are spread out.
+    settled = F.when(F.col("digest").isNull(), F.xxhash64("doc_id", "start"))
     gone = (
-        chunks.join(repeated, "digest").where(place != F.col("first"))
+        _chunks(docs.where("doc_id is not null"))
+        .withColumn("first", F.min(place).over(Window.partitionBy("digest", settled)))
+        .where(F.col("digest").isNull() | (place != F.col("first")))
         .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("gone"))
     )
     data = F.col("text").cast("binary")

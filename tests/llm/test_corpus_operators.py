@@ -201,3 +201,12 @@ def test_set_phrases_stay_and_copied_passages_go(spark):
     got = {r.doc_id: r for r in substring_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[i].n_removed for i in (1, 2)] == [0, 0] and got[2].text == rows[1][1]
     assert 0.7 * len(passage) < got[3].n_removed <= len(passage) + 2
+
+
+def test_passages_are_compared_in_one_shuffle(spark):
+    # Made-up texts: one passage in all of them, in no order of doc_id, and one row twice.
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{i * 7919} own start of text {i} {passage}") for i in (5, 3, 9, 3, 1, 7)]
+    out = substring_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert sorted((r.doc_id, r.n_removed > 300) for r in out.collect()) == [(1, False), (3, True), (3, True), (5, True), (7, True), (9, True)]
