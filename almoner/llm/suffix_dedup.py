@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.staging import staged
@@ -24,6 +24,7 @@ from almoner.llm.staging import staged
 LENGTH = 100
 SPREAD = 64
 BLOCK = 1 << 18
+BATCH_ROWS = 1 << 15
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -83,12 +84,25 @@ ROWS = "doc_id long, start int, count int, anchor long, content long"
 
 def _batch(doc: int | None, *columns: np.ndarray) -> pa.RecordBatch:
     start, count, anchor, content = columns
-    ids = pa.array([doc] * len(start), pa.int64())
+    ids = pa.repeat(pa.scalar(doc, pa.int64()), len(start))
     return pa.RecordBatch.from_arrays(
         [ids, pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], FIELDS
     )
 
 
+def _joined(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, as one for each short text would cost more than its rows."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += part.num_rows
+        if rows >= BATCH_ROWS:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _segment_table(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -96,7 +110,7 @@ def _segment_table(texts: DataFrame, length: int) -> DataFrame:
                 for columns in segments((text.as_py() or "").encode("utf-8", "replace"), length):
                     yield _batch(doc.as_py(), *columns)
 
-    return texts.mapInArrow(run, ROWS)
+    return texts.mapInArrow(lambda batches: _joined(run(batches)), ROWS)
 
 
 def _string_table(texts: DataFrame, length: int) -> DataFrame:
@@ -113,24 +127,18 @@ def _string_table(texts: DataFrame, length: int) -> DataFrame:
                     half, full = part.at(at, np.full(len(at), length // 2)), part.at(at, np.full(len(at), length))
                     yield _batch(doc.as_py(), at + lo, np.ones(len(at)), half, full)
 
-    return texts.mapInArrow(run, ROWS)
-
+    return texts.mapInArrow(lambda batches: _joined(run(batches)), ROWS)
 
-def _firsts(rows: DataFrame) -> DataFrame:
-    """The earliest place of each different content, and whether there are more."""
-    found = rows.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"), F.count("*").alias("n"))
-    return found.select("anchor", "content", "first", (F.col("n") > 1).alias("again"))
 
-
-def _later(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The rows whose content has an earlier place."""
-    repeated = firsts.where("again").select("anchor", "content", "first")
-    return rows.join(repeated, ["anchor", "content"]).where("struct(doc_id, start, count) != first").select("doc_id", "start", "count")
+def _is_later() -> Column:
+    """Whether a row's content has an earlier place."""
+    place = F.struct("doc_id", "start", "count")
+    return place != F.min(place).over(Window.partitionBy("anchor", "content"))
 
 
 def _per_document(texts: DataFrame, parts: DataFrame, how: str) -> DataFrame:
     """``texts`` with the list ``parts`` of their (start, count); no longer than the text itself."""
-    listed = parts.groupBy(F.col("doc_id").alias("_d")).agg(F.collect_list(F.struct("start", "count")).alias("parts"))
+    listed = parts.groupBy(F.col("doc_id").alias("_d")).agg(F.collect_set(F.struct("start", "count")).alias("parts"))
     return texts.join(listed, F.col("doc_id").eqNullSafe(F.col("_d")), how).drop("_d")
 
 
@@ -163,14 +171,15 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     each get the result.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    every = _segment_table(texts, length)
-    # Most anchors occur once; computing the segments again is cheaper than keeping them all.
-    met = staged(every.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    parts = staged(every.join(met, "anchor", "left_semi").select(*FIELDS), "segments")
-    firsts = staged(_firsts(parts), "first-segments")
-    mixed = staged(firsts.groupBy("anchor").count().where("count > 1").select("anchor"), "mixed-anchors")
-    unsettled = firsts.join(mixed, "anchor", "left_semi").select("first.*")
-    strings = staged(_string_table(_per_document(texts, unsettled, "inner"), length), "strings")
-    repeated = staged(_firsts(strings).where("again"), "first-strings")
-    gone = _later(parts, firsts).unionByName(_later(strings, repeated))
+    anchor = Window.partitionBy("anchor")
+    mixed = F.min("content").over(anchor) != F.max("content").over(anchor)
+    # Every segment meets its anchor once; what is neither repeated nor to be compared further ends there.
+    parts = staged(
+        _segment_table(texts, length).withColumns({"mixed": mixed, "later": _is_later()})
+        .where("mixed or later").select("doc_id", "start", "count", "later"),
+        "segments",
+    )
+    strings = _string_table(_per_document(texts, parts.where("not later"), "inner"), length)
+    again = strings.withColumn("later", _is_later())
+    gone = parts.unionByName(again.select(parts.columns)).where("later").drop("later")
     return _cut(_per_document(texts, gone, "left"), length)

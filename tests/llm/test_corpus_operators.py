@@ -208,5 +208,15 @@ def test_passages_are_compared_in_one_shuffle(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     rows = [(i, f"{i * 7919} own start of text {i} {passage}") for i in (5, 3, 9, 3, 1, 7)]
     out = substring_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
-    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert sorted((r.doc_id, r.n_removed > 300) for r in out.collect()) == [(1, False), (3, True), (3, True), (5, True), (7, True), (9, True)]
+
+
+def test_of_different_texts_no_segment_is_stored(spark, monkeypatch):
+    rng, stored = np.random.default_rng(4), []
+    monkeypatch.setattr(suffix_dedup, "staged", lambda df, purpose: stored.append(df) or df)
+    # Made-up texts of random letters.
+    rows = [(i, "".join(rng.choice(list("abcdefgh "), 400))) for i in range(5)]
+    out = suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.removed for r in out] == [[]] * 5
+    assert [df.count() for df in stored] == [0]
