@@ -11,8 +11,12 @@ class and take the pattern slots in that order.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,17 @@ from pyspark.sql import functions as F
 
 from almoner.llm.staging import staged
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 LENGTH = 2048
 UNIT = 16
 END_ID = 1
+# Letters and digits, or what starts with another character, with the white space before it.
+# Tokenizers do not take the separators 1C to 1F for white space.
+WORD = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
+KNOWN_WORDS = 1 << 20
+KNOWN_CHARS = 32
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size int, part int, nth long"
 )
@@ -82,22 +94,58 @@ def solve_patterns(demand: np.ndarray, capacity: int, rounds: int = 1500) -> lis
     return plan
 
 
+class WordCoder:
+    """Token ids of whole texts, looking up words that came before.
+
+    No token of a byte-level vocabulary goes on from a word into the white space
+    or punctuation after it, so words are coded one by one with the same result.
+    A tokenizer that changes texts or puts a space before them gets them whole.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        splitter = tokenizer.pre_tokenizer
+        self.by_word = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        words = [WORD.findall(t) if self.by_word else [t] for t in texts]
+        new = [w for w in set().union(*words) if w not in self.known]
+        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = array("I", coded.ids).tobytes()
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        for word in new:
+            if len(word) > KNOWN_CHARS:
+                self.known.pop(word, None)
+        return out
+
+
+@lru_cache(maxsize=1)
+def _coder(tokenizer_file: str, changed: int) -> WordCoder:
+    """The coder of a vocabulary as last ``changed``, kept from one task of a worker to its next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return WordCoder(Tokenizer.from_file(tokenizer_file))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
     """Every document's token ids, cut into pieces of at most ``length``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        coder = _coder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
         part, seen = TaskContext.get().partitionId(), np.zeros(length // UNIT + 1, np.int64)
         for whole in batches:
             for lo in range(0, whole.num_rows, 64):
                 rows = whole.slice(lo, 64)
                 out = []
                 texts = [t or "" for t in rows.column("text").to_pylist()]
-                for doc, coded in zip(rows.column("doc_id").to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array([*coded.ids, END_ID], "<u4")
+                for doc, coded in zip(rows.column("doc_id").to_pylist(), coder.ids(texts)):
+                    ids = np.append(coded, END_ID).astype("<u4")
                     for start in range(0, len(ids), length):
                         piece = ids[start : start + length]
                         size = -(-len(piece) // UNIT)

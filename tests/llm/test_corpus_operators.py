@@ -90,6 +90,18 @@ def test_pieces_tile_documents_and_sequences(docs):
     assert [r.ids_crc32 for r in rows if r.doc_id == 4] == [zlib.crc32(b"\1\0\0\0")]
 
 
+def test_words_are_coded_once_and_as_in_their_text():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    coder = packing.WordCoder(tokenizer)
+    # Made-up texts with unusual white space, contractions and an end marker.
+    texts = ["It's  a\n  b, c\x1c!\u3000\u00e9t\u00e9  ", "x\u0301,y \u00bd1 <|endoftext|>  z_\t q", "", " \n ", "it's " * 50]
+    for _ in range(2):
+        assert [x.tolist() for x in coder.ids(texts)] == [tokenizer.encode(t).ids for t in texts]
+    assert len(coder.known) < 40
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(60, 8))
